@@ -35,12 +35,15 @@ def positions(
     id_ascending: bool = True,
     name: str = "rank",
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within ``partition_by``.
 
     Rows are ordered by ``order_by`` (column, ascending) and then by the
-    unique integer ``id_col``. The result equals
+    integer ``id_col``, then by ``then_by`` (ascending) when ``id_col`` alone
+    is not unique. The result equals
     ``row_number().over(Window.partitionBy(*partition_by).orderBy(...))``.
+    A block then holds the rows of at most ``block_rows`` id values.
     """
     part = list(partition_by)
     lead = [c for c, _ in order_by]
@@ -56,7 +59,7 @@ def positions(
         F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_n")
 
-    inside = Window.partitionBy(*keys).orderBy(_sorted(id_col, id_ascending))
+    inside = Window.partitionBy(*keys).orderBy(_sorted(id_col, id_ascending), *[_sorted(c, True) for c in then_by])
     numbered = blocked.withColumn("_local", F.row_number().over(inside))
     cond = [numbered[k].eqNullSafe(offsets[k]) for k in keys]
     joined = numbered.join(offsets, cond, "inner")
