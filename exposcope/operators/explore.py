@@ -156,6 +156,12 @@ def findings_search_sql(needle: str) -> str:
     return f"SELECT record_id, session_id, ip, service, product FROM scan_records WHERE {cond}"
 
 
+# The standard search of the findings review page.
+DEFAULT_SEARCH_TEXT = "café s"
+
+FINDINGS_SEARCH_SQL = findings_search_sql(DEFAULT_SEARCH_TEXT)
+
+
 def alert_findings(records: DataFrame) -> DataFrame:
     """Every High or Critical finding with its rank in the session by risk, then record id."""
     alerts = records.filter(is_alert("severity")).select("record_id", "session_id", *ALERT_COLUMNS)
