@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposcope.operators import alerts, enrich, explore, history, rules, summaries, targets, techniques
+from exposcope.operators import (
+    alerts,
+    approximate,
+    coverage,
+    enrich,
+    explore,
+    history,
+    identity,
+    rules,
+    summaries,
+    targets,
+    techniques,
+)
 from exposcope.sources import reports as report_source
 from exposcope.sources import reputation as reputation_source
 from exposcope.sources.tables import Tables
@@ -17,7 +29,7 @@ from exposcope.sources.tables import Tables
 # Parameters of the standard views.
 REVIEW_FILTER = {"service": "ssh", "severities": (), "min_risk": 2}
 KPI_FILTER = {"service": "http", "severities": (), "min_risk": 3}
-SEARCH_TEXT = "café s"
+SEARCH_TEXT = explore.DEFAULT_SEARCH_TEXT
 
 
 # ---------------------------------------------------------------- alerts and reports
@@ -285,3 +297,34 @@ def union_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = observations(spark, data_dir).select(F.lit("report").alias("source"), *cols)
     stored = Tables(spark, data_dir).scan_records.select(F.lit("history").alias("source"), *cols)
     return fresh.unionByName(stored)
+
+
+# ---------------------------------------------------------------- estimates, coverage and identity
+
+
+def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_hosts(Tables(spark, data_dir).scan_records)
+
+
+def approx_risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return approximate.approx_risk_quantiles(t.scan_records, t.service_catalog)
+
+
+def findings_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.findings_sample(Tables(spark, data_dir).scan_records)
+
+
+def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return coverage.missing_reports(t.scan_runs, t.scan_reports)
+
+
+def reputation_refresh_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    last_seen = coverage.host_last_seen(t.scan_runs, t.scan_records, t.scan_reports)
+    return coverage.reputation_refresh_list(last_seen, reputation_source.reputation_ingest(t.reputation_responses))
+
+
+def asset_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.asset_identity_groups(Tables(spark, data_dir).scan_records)
