@@ -51,5 +51,10 @@ def severity_rank(label: Column | str) -> Column:
 
 
 def is_alert(label: Column | str) -> Column:
-    """True when the stored label is exactly High or Critical (never NULL)."""
-    return F.coalesce(_c(label).isin(*ALERT_LEVELS), F.lit(False))
+    """True when the stored label is exactly High or Critical.
+
+    A NULL label gives NULL, which filters and conditional counts treat as
+    false. Left bare (no ``coalesce``) so that a filter on it reaches the
+    Parquet scan as ``In(severity, ...)``.
+    """
+    return _c(label).isin(*ALERT_LEVELS)

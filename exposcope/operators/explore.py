@@ -75,7 +75,10 @@ def filter_condition(
 ) -> Column:
     """AND of the given conditions; an empty severity set means no severity filter.
 
-    Comparisons are exact (no trimming or case folding); NULL never passes.
+    Comparisons are exact (no trimming or case folding); NULL never passes:
+    a NULL comparison is dropped by a filter and not counted by
+    ``count(when(...))``. The conjuncts are left bare so that each reaches
+    the Parquet scan as a pushed filter.
     """
     cond = F.lit(True)
     if ip is not None:
@@ -87,7 +90,7 @@ def filter_condition(
         cond = cond & F.col("severity").isin(*sev)
     if min_risk is not None:
         cond = cond & (F.col("risk_score") >= F.lit(min_risk))
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def findings_filter(
