@@ -212,5 +212,8 @@ def alert_outbox(
 
 
 def write_outbox(messages: DataFrame, path: str) -> None:
-    """Store outbox messages as a Parquet table partitioned by status (new or replaced sessions only)."""
-    messages.write.mode("overwrite").partitionBy("status").parquet(path)
+    """Store outbox messages as a Parquet table partitioned by status.
+
+    A mailer sends the ``Ready`` folder and leaves ``Invalid email`` for review.
+    """
+    messages.write.mode("errorifexists").partitionBy("status").parquet(path)

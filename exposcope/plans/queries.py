@@ -24,6 +24,7 @@ from exposcope.operators import (
 )
 from exposcope.sources import reports as report_source
 from exposcope.sources import reputation as reputation_source
+from exposcope.session import new_work_dir
 from exposcope.sources.tables import Tables
 
 # Parameters of the standard views.
@@ -45,8 +46,12 @@ def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the outbox of alert messages to a fresh folder and read it back; nothing is sent."""
     t = Tables(spark, data_dir)
-    return alerts.alert_outbox(t.scan_runs, t.scan_records, t.mail_contacts)
+    messages = alerts.alert_outbox(t.scan_runs, t.scan_records, t.mail_contacts)
+    path = new_work_dir(spark, "outbox")
+    alerts.write_outbox(messages, path)
+    return spark.read.parquet(path).select(*messages.columns)
 
 
 # ---------------------------------------------------------------- techniques
