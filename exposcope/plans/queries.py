@@ -15,6 +15,7 @@ from exposcope.operators import (
     coverage,
     enrich,
     explore,
+    gap_model,
     history,
     identity,
     rules,
@@ -333,3 +334,10 @@ def reputation_refresh_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.asset_identity_groups(Tables(spark, data_dir).scan_records)
+
+
+def reputation_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return gap_model.reputation_gap_model(
+        t.scan_records, reputation_source.reputation_ingest(t.reputation_responses), t.service_catalog
+    )
