@@ -62,3 +62,38 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread the rows of ``df`` over at least ``min_partitions`` tasks before CPU-heavy work.
+
+    Only an input that arrives in fewer partitions than the session can run
+    at once (a single large file, one row group) is redistributed; a large
+    input already split into many partitions is passed through untouched, so
+    no shuffle is added where the scan already gives parallelism.
+    """
+    if df.isStreaming:
+        # A stream's partitions come from its source; the rows are left as they arrive.
+        return df
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
+def write_by_session(df: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:
+    """Write ``df`` into ``session_id`` folders (and any extra partition columns), replacing only those.
+
+    Rows are first rebalanced on the partition columns, so each folder gets
+    few files instead of one per task, while adaptive execution still splits
+    a very large session over several tasks. Dynamic partition overwrite
+    makes a rerun replace what an earlier attempt wrote.
+    """
+    cols = ("session_id", *extra_partitions)
+    (
+        df.hint("rebalance", *cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*cols)
+        .parquet(path)
+    )
