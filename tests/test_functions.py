@@ -43,9 +43,9 @@ def test_four_colour_bands_put_zero_in_low(spark, score, label):
         ("10.0.0.1", "ipv4"),
         ("010.001.000.255", "ipv4"),
         ("10.0.0.256", "invalid"),
-        ("scanme.nmap.org", "hostname"),
+        ("scan.example.org", "hostname"),
         ("Edge-GW01.Core.Example.NET", "hostname"),
-        ("demo.owasp-juice.shop", "invalid"),
+        ("demo.web-shop.store", "invalid"),
         ("host.example.c0m", "invalid"),
         ("localhost", "invalid"),
         ("-bad.example.com", "invalid"),

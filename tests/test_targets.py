@@ -56,19 +56,19 @@ def test_resolve_matches_python(spark, data_dir):
 
 
 def test_hand_written_request(spark):
-    raw = " 10.0.0.1 ,\tscanme.nmap.org\r\n\r\n,10.0.0.1,\r999.1.1.1, bad host ,::1\n"
+    raw = " 10.0.0.1 ,\tscan.example.org\r\n\r\n,10.0.0.1,\r999.1.1.1, bad host ,::1\n"
     requests = spark.createDataFrame([(1, raw), (2, None), (3, " , \n")], "request_id bigint, raw string")
     split = sorted(tuple(r) for r in target_split(requests).collect())
     assert split == [
         (1, 0, "10.0.0.1"),
-        (1, 1, "scanme.nmap.org"),
+        (1, 1, "scan.example.org"),
         (1, 2, "10.0.0.1"),
         (1, 3, "999.1.1.1"),
         (1, 4, "bad host"),
         (1, 5, "::1"),
     ]
     resolved = {r.request_id: r for r in target_resolve(requests).collect()}
-    assert resolved[1].active == ["10.0.0.1", "scanme.nmap.org", "10.0.0.1"]
+    assert resolved[1].active == ["10.0.0.1", "scan.example.org", "10.0.0.1"]
     assert resolved[1].rejected == ["999.1.1.1", "bad host", "::1"]
     assert resolved[2].active == DEFAULT_TARGETS and resolved[2].used_default
     assert resolved[3].rejected == []
