@@ -54,3 +54,13 @@ def export_csv(findings: DataFrame, path: str) -> None:
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back with its fixed schema."""
     return spark.read.schema(EXPORT_SCHEMA).options(**READ_OPTIONS).csv(path)
+
+
+def _exported(column: str, ddl: str) -> str:
+    return f"nullif({column}, '') AS {column}" if ddl == "string" else column
+
+
+# What an export reads back as: every row, the 19 columns in order, empty text as NULL.
+CSV_EXPORT_SQL = "SELECT " + ", ".join(
+    _exported(*part.split()) for part in EXPORT_SCHEMA.split(", ")
+) + " FROM scan_records"
