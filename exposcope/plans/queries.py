@@ -1,7 +1,10 @@
-"""Read-only jobs over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
+"""Jobs over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds one Parquet table per input (see ``exposcope.sources.tables``).
-Nothing is collected; the caller decides whether to show, count or write.
+Nothing large is collected; the caller decides whether to show, count or write.
+The jobs only read the folder. ``alert_outbox`` writes its outbox table, and
+``asset_identity_groups`` its per-round checkpoints, to fresh folders under
+the session's checkpoint directory.
 """
 
 from __future__ import annotations
