@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposcope.llm import byte_bpe
+from exposcope.llm import byte_bpe, exact_dedup, sharding
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -23,3 +23,13 @@ def rank_path() -> str:
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of ids and decoded bytes for every document."""
     return byte_bpe.encode_documents(documents(spark, data_dir), rank_path(), with_ids=False)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the one that stays of all with the same text."""
+    return exact_dedup.exact_duplicates(documents(spark, data_dir))
+
+
+def shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 40 shards of nearly equal bytes."""
+    return sharding.shard_documents(documents(spark, data_dir), shards=40)
