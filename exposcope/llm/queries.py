@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposcope.llm import byte_bpe, exact_dedup, sharding
+from exposcope.llm import byte_bpe, exact_dedup, mixing, quality_rules, sharding
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -33,3 +33,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in one of 40 shards of nearly equal bytes."""
     return sharding.shard_documents(documents(spark, data_dir), shards=40)
+
+
+def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes of every document."""
+    return mixing.mix_documents(documents(spark, data_dir))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and the verdict on it and its host; a document's source is its host."""
+    return quality_rules.judge_documents(documents(spark, data_dir))
