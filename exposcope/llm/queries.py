@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposcope.llm import byte_bpe, exact_dedup, mixing, quality_rules, sharding
+from exposcope.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality_rules, sharding
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -43,3 +43,8 @@ def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures and the verdict on it and its host; a document's source is its host."""
     return quality_rules.judge_documents(documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the smallest one that it is linked to by near-identical sets of 3-word runs."""
+    return near_dedup.near_duplicates(documents(spark, data_dir), shingle_words=3, min_percent=85)
