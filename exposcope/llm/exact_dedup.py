@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposcope.llm.texts import map_slices, utf8
+from exposcope.llm.texts import likely_in, map_slices, utf8
 from exposcope.session import new_work_dir
 
 FINGERPRINT_BITS = 48
@@ -141,6 +141,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     doubtful = prints.join(marked, "fingerprint", "left_semi").select("doc_id").distinct()
     every = docs.select("doc_id", utf8().alias("data"))
+    every = likely_in(every.filter("doc_id IS NOT NULL"), "doc_id", doubtful).unionByName(every.filter("doc_id IS NULL"))
     texts = every.join(doubtful, every.doc_id.eqNullSafe(doubtful.doc_id), "left_semi")
     lowered = map_slices(
         texts, lambda part: {"lowered": [x.lower() for x in part.column("data").to_pylist()]}, ["doc_id"], "lowered binary"

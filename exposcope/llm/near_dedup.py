@@ -10,7 +10,8 @@ documents form groups.
    into an odd sketch: every sample flips one bit, so the number of bits in
    which two sketches differ tells how many samples differ.
 3. In every bucket of equal bands, each class is compared with the bucket's
-   smallest. That joins most of a large group with one link per member.
+   smallest, and what stays apart with one drawn member per bucket. That joins
+   nearly all of a large group with few links per member.
 4. What a bucket still holds outside its main group is compared with all
    other groups in it, so no link between different groups is missed.
 
@@ -31,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exposcope.llm.texts import map_slices, utf8
+from exposcope.llm.texts import likely_in, map_slices, utf8
 from exposcope.operators.identity import component_labels
 from exposcope.session import new_work_dir
 
@@ -146,31 +147,60 @@ def could_link(n_a: str, n_b: str, min_percent: int) -> Column:
     return 100 * F.least(n_a, n_b) >= min_percent * F.greatest(n_a, n_b)
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """The ``hi, lo`` pairs of classes whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("hi", "lo")).alias("node")).distinct()
-    texts = docs.select(F.col("doc_id").alias("node"), utf8().alias("data")).join(wanted, "node", "left_semi")
-    sets = map_slices(
-        texts,
-        lambda part: {
-            "shingles": pa.array(
-                [shingle_set(x, shingle_words).view(np.int64) for x in part.column("data").to_pylist()],
-                pa.list_(pa.int64()),
-            )
-        },
-        ["node"],
-        "shingles array<long>",
-    )
-    a = sets.select(F.col("node").alias("hi"), F.col("shingles").alias("a"))
-    b = sets.select(F.col("node").alias("lo"), F.col("shingles").alias("b"))
-    both = F.size(F.array_intersect("a", "b"))
-    return (
-        pairs.join(a, "hi")
-        .join(b, "lo")
-        .filter(100 * both >= min_percent * (F.size("a") + F.size("b") - both))
-        .select("hi", "lo")
-        .distinct()
-    )
+def shingle_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """``node, shingles`` for the documents named in ``nodes``."""
+    texts = docs.select(F.col("doc_id").alias("node"), utf8().alias("data"))
+
+    def compute(part: pa.RecordBatch) -> dict[str, object]:
+        sets = [shingle_set(x, shingle_words).view(np.int64) for x in part.column("data").to_pylist()]
+        return {"shingles": pa.array(sets, pa.list_(pa.int64()))}
+
+    chosen = likely_in(texts, "node", nodes).join(nodes, "node", "left_semi")
+    return map_slices(chosen, compute, ["node"], "shingles array<long>")
+
+
+class Steps:
+    """The steps of one run over a table of documents; each result is written before the next step reads it."""
+
+    def __init__(self, docs: DataFrame, shingle_words: int, min_percent: int):
+        self.docs, self.shingle_words, self.min_percent = docs, shingle_words, min_percent
+        self.folder = new_work_dir(docs.sparkSession, "near-dedup")
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{name}")
+        return df.sparkSession.read.parquet(f"{self.folder}/{name}")
+
+    def likely(self, pairs: DataFrame, classes: DataFrame) -> DataFrame:
+        """The distinct ``hi, lo`` pairs whose sizes and sketches allow a link."""
+        known = classes.select("node", "n_shingles", "sketch")
+        both = pairs.distinct().join(known.toDF("hi", "hi_n", "hi_sketch"), "hi").join(known.toDF("lo", "lo_n", "lo_sketch"), "lo")
+        return both.filter(
+            could_link("hi_n", "lo_n", self.min_percent) & (differing_bits("hi_sketch", "lo_sketch") <= MAX_SKETCH_BITS)
+        ).select("hi", "lo")
+
+    def confirm(self, pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
+        pairs = self.stored(pairs, f"{name}-pairs")
+        nodes = pairs.select(F.explode(F.array("hi", "lo")).alias("node")).distinct()
+        sets = self.stored(shingle_sets(self.docs, nodes, self.shingle_words), f"{name}-sets")
+        shared = F.size(F.array_intersect("a", "b"))
+        checked = pairs.join(sets.toDF("hi", "a"), "hi").join(sets.toDF("lo", "b"), "lo")
+        linked = checked.filter(100 * shared >= self.min_percent * (F.size("a") + F.size("b") - shared))
+        return self.stored(linked.select("hi", "lo").distinct(), f"{name}-links")
+
+    def unsettled(self, members: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        """The members of buckets that hold several groups, each with its group's ``root`` and its bucket's ``main`` one."""
+        groups = self.stored(component_labels(links), f"{name}-groups")
+        rooted = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        firsts = groups.select(F.col("node").alias("first"), F.col("root").alias("main"))
+        placed = rooted.join(firsts, "first", "left").withColumn("main", F.coalesce("main", "first"))
+        spans = placed.groupBy("band", "value").agg(F.min("root").alias("r0"), F.max("root").alias("r1"))
+        mixed = spans.filter("r0 < r1").select("band", "value")
+        return self.stored(placed.join(mixed, ["band", "value"], "left_semi"), f"{name}-unsettled")
+
+
+def ordered(a: str, b: str) -> list[Column]:
+    return [F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")]
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -179,17 +209,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     ``component_id`` is the smallest ``doc_id`` that links lead to, and the
     row with that id is kept.
     """
-    spark = docs.sparkSession
-    folder = new_work_dir(spark, "near-dedup")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    rows = stored(signatures(docs, shingle_words), "signatures")
+    steps = Steps(docs, shingle_words, min_percent)
+    rows = steps.stored(signatures(docs, shingle_words), "signatures")
     filled = rows.filter("set_key IS NOT NULL")
     keys = filled.groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    classes = stored(
+    classes = steps.stored(
         filled.join(keys.filter("node IS NOT NULL"), [filled.set_key == keys.set_key, filled.doc_id == keys.node])
         .select("node", "n_shingles", "bands", "sketch")
         .dropDuplicates(["node"]),
@@ -199,45 +223,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     # Buckets of one class hold no pair.
     banded = classes.select("node", F.posexplode("bands").alias("band", "value"))
     buckets = banded.groupBy("band", "value").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    members = stored(
-        banded.join(buckets.filter("first < last").drop("last"), ["band", "value"]), "members"
-    )
-
-    known = classes.select("node", "n_shingles", "sketch")
-    hi = known.toDF("hi", "hi_n", "hi_sketch")
-    lo = known.toDF("lo", "lo_n", "lo_sketch")
-    likely = could_link("hi_n", "lo_n", min_percent) & (differing_bits("hi_sketch", "lo_sketch") <= MAX_SKETCH_BITS)
-    with_first = members.filter("node > first").select(F.col("node").alias("hi"), F.col("first").alias("lo")).distinct()
-    links = stored(
-        confirm(
-            stored(with_first.join(hi, "hi").join(lo, "lo").filter(likely).select("hi", "lo"), "first-pairs"),
-            docs, shingle_words, min_percent,
-        ),
-        "first-links",
-    )
-
-    # Members outside their bucket's main group, against everything in the bucket that is not in their own group.
-    groups = stored(component_labels(links), "first-groups")
-    grouped = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    main = groups.select(F.col("node").alias("first"), F.col("root").alias("main"))
-    placed = grouped.join(main, "first", "left").withColumn("main", F.coalesce("main", "first"))
-    mixed = placed.groupBy("band", "value").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).filter("r0 < r1")
-    rest = stored(
-        placed.join(mixed.select("band", "value"), ["band", "value"], "left_semi").join(known, "node"), "rest"
-    )
-    outside = rest.filter("root != main").select("band", "value", *[F.col(c).alias(f"a_{c}") for c in known.columns + ["root"]])
-    every = rest.select("band", "value", *[F.col(c).alias(f"b_{c}") for c in known.columns + ["root", "main"]])
+    members = steps.stored(banded.join(buckets.filter("first < last").drop("last"), ["band", "value"]), "members")
+
+    with_first = members.filter("node > first").select(F.col("node").alias("hi"), F.col("first").alias("lo"))
+    links = steps.confirm(steps.likely(with_first, classes), "first")
+
+    # Groups that the smallest member leaves apart mostly meet in a member drawn anew in every band.
+    rest = steps.unsettled(members, links, "first")
+    drawn = rest.groupBy("band", "value").agg(F.min_by("node", F.xxhash64("node", "band")).alias("other"))
+    with_drawn = rest.join(drawn, ["band", "value"]).filter("node != other").select(*ordered("node", "other"))
+    links = links.unionByName(steps.confirm(steps.likely(with_drawn, classes), "drawn"))
+
+    # What is still outside its bucket's main group is compared with all that is not in its own group.
+    rest = steps.unsettled(rest.select(*members.columns), links, "drawn")
+    rest = rest.join(classes.select("node", "n_shingles", "sketch"), "node")
+    outside = rest.filter("root != main").toDF(*[f"a_{c}" for c in rest.columns])
+    every = rest.toDF(*[f"b_{c}" for c in rest.columns])
     apart = (
-        (F.col("a_root") != F.col("b_root"))
-        & (F.col("a_node") != F.col("b_node"))
+        (F.col("a_band") == F.col("b_band"))
+        & (F.col("a_value") == F.col("b_value"))
+        & (F.col("a_root") != F.col("b_root"))
         & ((F.col("b_root") == F.col("b_main")) | (F.col("a_node") < F.col("b_node")))
         & could_link("a_n_shingles", "b_n_shingles", min_percent)
         & (differing_bits("a_sketch", "b_sketch") <= MAX_SKETCH_BITS)
     )
-    joined = outside.join(every, (outside.band == every.band) & (outside.value == every.value) & apart)
-    more = joined.select(F.greatest("a_node", "b_node").alias("hi"), F.least("a_node", "b_node").alias("lo")).distinct()
-    late_links = confirm(stored(more, "rest-pairs"), docs, shingle_words, min_percent)
-    all_links = stored(links.unionByName(late_links), "links")
+    pairs = outside.join(every, apart).select(*ordered("a_node", "b_node")).distinct()
+    all_links = steps.stored(links.unionByName(steps.confirm(pairs, "last")), "links")
 
     labels = component_labels(all_links)
     roots = keys.join(labels, "node", "left").select("set_key", F.coalesce("root", "node").alias("component"))

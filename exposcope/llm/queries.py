@@ -4,9 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-
-from exposcope.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality_rules, sharding
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from exposcope.llm import (
+    byte_bpe,
+    exact_dedup,
+    language_id,
+    mixing,
+    near_dedup,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    sharding,
+)
+from exposcope.session import new_work_dir
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -15,6 +27,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def fold(modulus: int) -> Column:
+    """A document's fold by its id, for holding some out; one without an id is in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % modulus, F.lit(0))
+
+
 def rank_path() -> str:
     """The multilingual rank file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)
@@ -48,3 +65,27 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the smallest one that it is linked to by near-identical sets of 3-word runs."""
     return near_dedup.near_duplicates(documents(spark, data_dir), shingle_words=3, min_percent=85)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by profiles learned from two thirds of them."""
+    docs = documents(spark, data_dir)
+    profiles = language_id.learn_profiles(docs.filter(fold(3) != 1))
+    judged = language_id.identify_languages(docs, profiles)
+    return judged.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from the labels of four fifths of them."""
+    path = new_work_dir(spark, "quality-features")
+    quality_model.feature_rows(documents(spark, data_dir)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    model = quality_model.learn(rows.filter(fold(5) != 0), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    scored = rows.select("doc_id", (fold(5) == 0).alias("held_out"), quality_model.quality(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality_model.GOOD_FROM).cast("int"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens."""
+    docs = documents(spark, data_dir)
+    return secret_scan.find_secrets(docs, secret_scan.learn_network(docs))

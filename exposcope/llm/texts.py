@@ -41,3 +41,20 @@ def map_slices(
             yield pa.RecordBatch.from_pydict(columns)
 
     return df.mapInArrow(run, ", ".join([*fields, added]))
+
+
+# A filter of this many bits is one row per 64 of them, which bounds what is broadcast.
+FILTER_BITS = 1 << 22
+
+
+def likely_in(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` may be in ``wanted``: all that are, and few others.
+
+    The hashes of the wanted keys are set in a bitmap of FILTER_BITS that every
+    task gets, so a following join shuffles little else. Null keys stay out.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    spot = [F.floor(bit / 64).cast("int").alias("_word"), (bit % 64).cast("int").alias("_bit")]
+    words = wanted.select(*spot).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    rows = df.select("*", *spot).join(F.broadcast(words), "_word")
+    return rows.filter(F.expr("shiftright(_bits, _bit) & 1L = 1L")).select(*df.columns)
