@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -74,7 +75,12 @@ class ByteBpe:
         self.model = spm.SentencePieceProcessor(model_proto=sentencepiece_model(self.ranks))
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.names = {rank: str(rank) for rank in self.tokens}
-        self.memory: dict[str, tuple[int, ...]] = {}
+        self.memory: dict[str, Sequence[int]] = {}
+
+    def encode_bytes(self, pieces: list[bytes]) -> list[list[int]]:
+        """The ids of each piece, merged as a whole without splitting it."""
+        found = self.model.encode([as_characters(p) for p in pieces], num_threads=1)
+        return [[self.rank_of_piece[i] for i in ids] for ids in found]
 
     def learn(self, matches: set[str]) -> None:
         """Encode matches that memory lacks; a match that is itself a token is that token."""
@@ -85,9 +91,7 @@ class ByteBpe:
                 merged.append(match)
             else:
                 self.memory[match] = (rank,)
-        pieces = self.model.encode([as_characters(m.encode("utf-8")) for m in merged], num_threads=1)
-        for match, found in zip(merged, pieces, strict=True):
-            self.memory[match] = tuple([self.rank_of_piece[i] for i in found])
+        self.memory.update(zip(merged, self.encode_bytes([m.encode("utf-8") for m in merged]), strict=True))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text."""

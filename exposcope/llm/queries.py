@@ -11,6 +11,7 @@ from exposcope.llm import (
     byte_bpe,
     exact_dedup,
     language_id,
+    language_model,
     mixing,
     near_dedup,
     quality_model,
@@ -89,3 +90,10 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds passwords, keys and tokens."""
     docs = documents(spark, data_dir)
     return secret_scan.find_secrets(docs, secret_scan.learn_network(docs))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under models learned from six sevenths of them."""
+    docs = documents(spark, data_dir)
+    scored = language_model.score_documents(docs, docs.filter(fold(7) != 2), rank_path())
+    return scored.withColumn("held_out", fold(7) == 2)
