@@ -1,24 +1,58 @@
 """Prepare a training corpus from a table of documents, stage by stage.
 
 Each stage takes ``(spark, docs, data_dir)``; what it returns is written as
-Parquet and read again as the next stage's ``docs``.
+Parquet and read again as the next stage's ``docs``. All stages but the last
+return the columns of the documents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from exposcope.llm import byte_bpe, queries
+from exposcope.llm import byte_bpe, exact_dedup, language_id, mixing, near_dedup, queries
 from exposcope.session import new_work_dir
 
 
-def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document left."""
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ids are not among the dropped ones."""
+    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents without a recognisable language; profiles are learned from the documents themselves."""
+    judged = language_id.identify_languages(docs, language_id.learn_profiles(docs))
+    return without(docs, judged.filter(F.col("lang_pred") == language_id.UNKNOWN))
+
+
+def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each text."""
+    return without(docs, exact_dedup.exact_duplicates(docs).filter("NOT kept"))
+
+
+def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return without(docs, near_dedup.near_duplicates(docs).filter("NOT kept"))
+
+
+def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat or drop documents so that every source has its share of the mix."""
+    copies = mixing.mix_documents(docs).filter("copies > 0").select("doc_id", "copies")
+    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*docs.columns)
+
+
+def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The token ids of every document."""
     return byte_bpe.encode_documents(docs, queries.rank_path())
 
 
 STAGES = [
-    ("encode", encode),
+    ("known_language", known_language),
+    ("distinct_texts", distinct_texts),
+    ("distinct_contents", distinct_contents),
+    ("mixed_sources", mixed_sources),
+    ("encoded", encoded),
 ]
 
 
