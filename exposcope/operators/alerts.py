@@ -85,7 +85,7 @@ def report_rows(runs: DataFrame, records: DataFrame, fallback_rows: int = 5) ->
         F.col("line") <= fallback_rows
     )
     lines = alert_lines.unionByName(fallback)
-    scan_time = runs.select("session_id", F.date_format("started_at", "yyyy-MM-dd HH:mm:ss").alias("scan_time"))
+    scan_time = runs.select("session_id", F.substring(F.col("started_at").cast("string"), 1, 19).alias("scan_time"))
     out = lines.join(stats, "session_id").join(scan_time, "session_id")
     return out.select(
         "session_id",
@@ -174,18 +174,18 @@ def alert_outbox(
         "session_id",
         "alerts",
         F.concat(
-            F.lit("<html><body><h2>Exposure alert</h2><p>Findings: "),
+            F.lit("<html><body><h1>Hosts need attention</h1><p>Findings that are High or Critical: "),
             F.col("alerts").cast("string"),
-            F.lit(", Risk: "),
+            F.lit(". The most serious one scores "),
             F.col("max_risk").cast("string"),
-            F.lit("/10, Time: "),
-            F.date_format("started_at", "yyyy-MM-dd HH:mm:ss"),
-            F.lit("</p>"),
+            F.lit(" out of 10. The scan began at "),
+            F.substring(F.col("started_at").cast("string"), 1, 19),
+            F.lit(".</p>"),
             F.when(
                 F.col("alerts") > F.col("_listed"),
                 F.concat(F.lit("<p>First "), F.col("_listed").cast("string"), F.lit(" alerts listed.</p>")),
             ).otherwise(F.lit("")),
-            F.lit("<table border='1'><tr><th>IP</th><th>Vulnerability</th><th>Severity</th></tr>"),
+            F.lit("<table><thead><tr><th>Host</th><th>What was found</th><th>Level</th></tr></thead>"),
             F.coalesce(F.col("_table"), F.lit("")),
             F.lit("</table></body></html>"),
         ).alias("html"),

@@ -24,8 +24,6 @@ from exposcope.session import work_root
 IP_TAG = "0"
 NAME_TAG = "1"
 
-MAX_ROUNDS = 64
-
 
 def identity_edges(records: DataFrame) -> DataFrame:
     """Distinct ``(hi, lo)`` node pairs, ``hi > lo``, one per linked ip and host name."""
@@ -69,16 +67,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).limit(1).count() == 0
 
 
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node that has an edge; ``root`` is the smallest node of its component."""
     work_root(edges.sparkSession)
     current = edges.checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     leaves = current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
     roots = current.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
     return leaves.unionByName(roots)

@@ -40,8 +40,8 @@ def test_outbox_matches_python(spark, data_dir):
     assert same_rows([tuple(r)[:7] for r in got], expected)
     for m in got:
         rows = sorted(alerts[m.session_id], key=lambda r: r.record_id)[:MESSAGE_ROW_CAP]
-        assert f"Findings: {m.alerts}" in m.html
-        assert f"Risk: {int(top[m.session_id])}/10" in m.html
+        assert f"Critical: {m.alerts}." in m.html
+        assert f"scores {int(top[m.session_id])} out of 10" in m.html
         assert runs[m.session_id].strftime("%Y-%m-%d %H:%M:%S") in m.html
         for r in rows:
             cells = "".join(f"<td>{html.escape(v or '', quote=True)}</td>" for v in (r.ip, r.vulnerability, r.severity))
