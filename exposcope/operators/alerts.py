@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 from exposcope.functions import email_is_valid, html_escape, is_alert
 from exposcope.operators.positions import positions
 
-# Rows listed in one alert message; the count in the text is always complete.
+# Rows listed in one alert message; :func:`alert_lines` holds all of them.
 MESSAGE_ROW_CAP = 50
 
-# Largest contact list accepted; contacts are configuration, not data.
-MAX_CONTACTS = 10_000
-
 
 def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
@@ -123,19 +120,19 @@ def _cell(value) -> F.Column:
     return F.concat(F.lit("<td>"), F.coalesce(html_escape(value), F.lit("")), F.lit("</td>"))
 
 
-def _contact_rows(contacts: DataFrame) -> tuple[list, object]:
-    """Active recipients (each row separately) and the active sender with the smallest id.
+def _addressees(contacts: DataFrame) -> DataFrame:
+    """``contact_id, recipient, sender``: each active recipient row with the active sender of the smallest id."""
+    active = contacts.filter("active")
+    sender = active.filter("role = 'sender'").agg(F.min_by("address", "contact_id").alias("sender"))
+    recipients = active.filter("role = 'recipient'").select("contact_id", F.col("address").alias("recipient"))
+    # The sender is one row, null if there is none.
+    return recipients.crossJoin(sender)
 
-    Contacts are a small configuration table; its size is checked before it
-    is read on the driver and inlined into the plan.
-    """
-    active = contacts.filter(F.col("active")).select("contact_id", "address", "role")
-    rows = active.limit(MAX_CONTACTS + 1).collect()
-    if len(rows) > MAX_CONTACTS:
-        raise ValueError(f"more than {MAX_CONTACTS} active contacts")
-    recipients = sorted((r for r in rows if r.role == "recipient"), key=lambda r: r.contact_id)
-    senders = sorted((r for r in rows if r.role == "sender"), key=lambda r: r.contact_id)
-    return recipients, (senders[0].address if senders else None)
+
+def alert_lines(findings: DataFrame) -> DataFrame:
+    """Every alert row, numbered by ``line`` within its session in arrival order."""
+    rows = findings.filter(is_alert("severity")).select("session_id", "record_id", "ip", "vulnerability", "severity")
+    return positions(rows, ["session_id"], [], "record_id", name="line")
 
 
 def alert_outbox(
@@ -183,7 +180,9 @@ def alert_outbox(
             F.lit(".</p>"),
             F.when(
                 F.col("alerts") > F.col("_listed"),
-                F.concat(F.lit("<p>First "), F.col("_listed").cast("string"), F.lit(" alerts listed.</p>")),
+                F.concat(
+                    F.lit("<p>First "), F.col("_listed").cast("string"), F.lit(" listed; the alert lines hold all.</p>")
+                ),
             ).otherwise(F.lit("")),
             F.lit("<table><thead><tr><th>Host</th><th>What was found</th><th>Level</th></tr></thead>"),
             F.coalesce(F.col("_table"), F.lit("")),
@@ -191,19 +190,15 @@ def alert_outbox(
         ).alias("html"),
     )
 
-    recipients, sender = _contact_rows(contacts)
-    to = F.array(
-        *[F.struct(F.lit(r.contact_id).cast("long").alias("contact_id"), F.lit(r.address).alias("recipient")) for r in recipients]
-    ) if recipients else F.array().cast("array<struct<contact_id:bigint,recipient:string>>")
-    sender_col = F.lit(sender).cast("string")
-    messages = body.select("session_id", "alerts", "html", F.explode(to).alias("_to")).select(
+    # Every alerting session is announced to every recipient.
+    messages = body.crossJoin(_addressees(contacts)).select(
         "session_id",
-        F.col("_to.contact_id").alias("contact_id"),
-        sender_col.alias("sender"),
-        F.col("_to.recipient").alias("recipient"),
+        "contact_id",
+        "sender",
+        "recipient",
         "alerts",
         F.concat(F.lit("Scan alert - "), F.col("alerts").cast("string"), F.lit(" findings")).alias("subject"),
-        F.when(email_is_valid(sender_col) & email_is_valid(F.col("_to.recipient")), F.lit("Ready"))
+        F.when(email_is_valid(F.col("sender")) & email_is_valid(F.col("recipient")), F.lit("Ready"))
         .otherwise(F.lit("Invalid email"))
         .alias("status"),
         "html",
@@ -211,9 +206,10 @@ def alert_outbox(
     return messages
 
 
-def write_outbox(messages: DataFrame, path: str) -> None:
-    """Store outbox messages as a Parquet table partitioned by status.
+def write_outbox(messages: DataFrame, lines: DataFrame, path: str) -> None:
+    """Store ``messages`` partitioned by status, and the alert ``lines`` they are about beside them.
 
     A mailer sends the ``Ready`` folder and leaves ``Invalid email`` for review.
     """
-    messages.write.mode("errorifexists").partitionBy("status").parquet(path)
+    lines.write.mode("errorifexists").parquet(f"{path}/lines")
+    messages.write.mode("errorifexists").partitionBy("status").parquet(f"{path}/messages")

@@ -54,8 +54,8 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     messages = alerts.alert_outbox(t.scan_runs, t.scan_records, t.mail_contacts)
     path = new_work_dir(spark, "outbox")
-    alerts.write_outbox(messages, path)
-    return spark.read.parquet(path).select(*messages.columns)
+    alerts.write_outbox(messages, alerts.alert_lines(t.scan_records), path)
+    return spark.read.parquet(f"{path}/messages").select(*messages.columns)
 
 
 # ---------------------------------------------------------------- techniques
@@ -186,7 +186,7 @@ def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return history.recent_sessions(history.session_summary(t.scan_runs, t.scan_records))
+    return history.recent_sessions(t.scan_runs, t.scan_records)
 
 
 def session_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def session_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return history.risk_trend(history.recent_sessions(history.session_summary(t.scan_runs, t.scan_records)))
+    return history.risk_trend(history.recent_sessions(t.scan_runs, t.scan_records))
 
 
 def history_records(spark: SparkSession, data_dir: str) -> DataFrame:
