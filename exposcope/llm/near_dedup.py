@@ -16,8 +16,11 @@ documents form groups.
    other groups in it, so no link between different groups is missed.
 
 Pairs are dropped when their sketches differ far more than a linked pair's
-can, and the rest are confirmed on the sets themselves (as 64-bit hashes). A
-linked pair at the threshold shares no band with a probability of about 1e-5.
+can. The same parity bitmap over the whole shingle set drops most others that
+are nearly similar enough: it differs in no more bits than the sets differ in
+shingles, so no link is lost there. The rest are confirmed on the sets
+themselves (as 64-bit hashes). A linked pair at the threshold shares no band
+with a probability of about 1e-5.
 
 Defined results: null, empty and white-space texts have an empty set and are
 linked with nothing; a row without ``doc_id`` belongs to the group of its text
@@ -43,6 +46,9 @@ SKETCH_WORDS = 8  # 64 bits each
 # Sketches of linked pairs differ in about 40 bits at a similarity of 0.85, with a deviation of about 7.
 # Fewer links than one in a million differ in more bits than this, at thresholds of 0.8 and above.
 MAX_SKETCH_BITS = 96
+PARITY_WORDS = 16  # 64 bits each, of the bitmap over the whole set
+# What a class is compared by before its set is read.
+MEASURES = ("n_shingles", "sketch", "parity")
 
 # Words whose hashes a worker remembers; beyond it the memory starts afresh.
 MEMORY_ENTRIES = 500_000
@@ -94,13 +100,16 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return smallest
 
 
+def parity_bits(values: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap of 64-bit words in which every value flips one bit."""
+    flips = np.bincount((values % np.uint64(words * 64)).astype(np.int64), minlength=words * 64) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
     """One row of SKETCH_WORDS 64-bit words per row of samples: the parity of the samples that fall on each bit."""
-    bits = SKETCH_WORDS * 64
     mixed = _scramble(samples.astype(np.uint64) + np.arange(SAMPLES, dtype=np.uint64) * _MIX[10])
-    at = (mixed % np.uint64(bits)).astype(np.int64) + np.arange(len(samples))[:, None] * bits
-    parity = np.bincount(at.ravel(), minlength=len(samples) * bits).reshape(len(samples), bits) & 1
-    return np.packbits(parity.astype(np.uint8), axis=1).view(np.int64)
+    return np.stack([parity_bits(row, SKETCH_WORDS) for row in mixed])
 
 
 def band_values(samples: np.ndarray) -> np.ndarray:
@@ -117,7 +126,7 @@ def _nested(values: np.ndarray) -> pa.Array:
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, n_shingles, set_key, bands, sketch`` per row; the last three are null for an empty set."""
+    """``doc_id, n_shingles, set_key, bands, sketch, parity`` per row; an empty set has no ``set_key``."""
 
     def compute(part: pa.RecordBatch) -> dict[str, object]:
         sets = [shingle_set(data, shingle_words) for data in part.column("data").to_pylist()]
@@ -127,24 +136,36 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
             "set_key": pa.array([xxhash.xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets], pa.string()),
             "bands": _nested(band_values(samples)),
             "sketch": _nested(odd_sketches(samples)),
+            "parity": _nested(np.stack([parity_bits(s, PARITY_WORDS) for s in sets])),
         }
 
     rows = docs.select("doc_id", utf8().alias("data"))
-    added = "n_shingles long, set_key string, bands array<long>, sketch array<long>"
+    added = "n_shingles long, set_key string, bands array<long>, sketch array<long>, parity array<long>"
     return map_slices(rows, compute, ["doc_id"], added)
 
 
-def differing_bits(a: str, b: str) -> Column:
-    """In how many bits two sketch columns differ."""
+def differing_bits(a: str, b: str, words: int) -> Column:
+    """In how many bits two bitmap columns differ."""
     total = F.lit(0)
-    for i in range(SKETCH_WORDS):
+    for i in range(words):
         total = total + F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]))
     return total
 
 
-def could_link(n_a: str, n_b: str, min_percent: int) -> Column:
-    """Whether two set sizes allow the similarity."""
-    return 100 * F.least(n_a, n_b) >= min_percent * F.greatest(n_a, n_b)
+def could_link(a: str, b: str, min_percent: int) -> Column:
+    """Whether sizes, sketches and parities allow the similarity; ``a`` and ``b`` are prefixes of their columns."""
+    n_a, n_b = F.col(f"{a}_n_shingles"), F.col(f"{b}_n_shingles")
+    # Sets as similar as this differ in at most (100 - p) / (100 + p) of their summed sizes.
+    differing = differing_bits(f"{a}_parity", f"{b}_parity", PARITY_WORDS)
+    return (
+        (100 * F.least(n_a, n_b) >= min_percent * F.greatest(n_a, n_b))
+        & (differing_bits(f"{a}_sketch", f"{b}_sketch", SKETCH_WORDS) <= MAX_SKETCH_BITS)
+        & ((100 + min_percent) * differing <= (100 - min_percent) * (n_a + n_b))
+    )
+
+
+def prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.toDF(*[f"{prefix}_{c}" for c in df.columns])
 
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -172,11 +193,10 @@ class Steps:
 
     def likely(self, pairs: DataFrame, classes: DataFrame) -> DataFrame:
         """The distinct ``hi, lo`` pairs whose sizes and sketches allow a link."""
-        known = classes.select("node", "n_shingles", "sketch")
-        both = pairs.distinct().join(known.toDF("hi", "hi_n", "hi_sketch"), "hi").join(known.toDF("lo", "lo_n", "lo_sketch"), "lo")
-        return both.filter(
-            could_link("hi_n", "lo_n", self.min_percent) & (differing_bits("hi_sketch", "lo_sketch") <= MAX_SKETCH_BITS)
-        ).select("hi", "lo")
+        known = classes.select("node", *MEASURES)
+        hi, lo = prefixed(known, "hi"), prefixed(known, "lo")
+        both = pairs.distinct().join(hi, F.col("hi") == F.col("hi_node")).join(lo, F.col("lo") == F.col("lo_node"))
+        return both.filter(could_link("hi", "lo", self.min_percent)).select("hi", "lo")
 
     def confirm(self, pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose full sets are similar enough."""
@@ -215,7 +235,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     keys = filled.groupBy("set_key").agg(F.min("doc_id").alias("node"))
     classes = steps.stored(
         filled.join(keys.filter("node IS NOT NULL"), [filled.set_key == keys.set_key, filled.doc_id == keys.node])
-        .select("node", "n_shingles", "bands", "sketch")
+        .select("node", "bands", *MEASURES)
         .dropDuplicates(["node"]),
         "classes",
     )
@@ -236,16 +256,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
     # What is still outside its bucket's main group is compared with all that is not in its own group.
     rest = steps.unsettled(rest.select(*members.columns), links, "drawn")
-    rest = rest.join(classes.select("node", "n_shingles", "sketch"), "node")
-    outside = rest.filter("root != main").toDF(*[f"a_{c}" for c in rest.columns])
-    every = rest.toDF(*[f"b_{c}" for c in rest.columns])
+    rest = rest.join(classes.select("node", *MEASURES), "node")
+    outside, every = prefixed(rest.filter("root != main"), "a"), prefixed(rest, "b")
     apart = (
         (F.col("a_band") == F.col("b_band"))
         & (F.col("a_value") == F.col("b_value"))
         & (F.col("a_root") != F.col("b_root"))
         & ((F.col("b_root") == F.col("b_main")) | (F.col("a_node") < F.col("b_node")))
-        & could_link("a_n_shingles", "b_n_shingles", min_percent)
-        & (differing_bits("a_sketch", "b_sketch") <= MAX_SKETCH_BITS)
+        & could_link("a", "b", min_percent)
     )
     pairs = outside.join(every, apart).select(*ordered("a_node", "b_node")).distinct()
     all_links = steps.stored(links.unionByName(steps.confirm(pairs, "last")), "links")
