@@ -31,7 +31,7 @@ MAX_COPIES = 2
 SEED = 17
 # The seeded hash is cut into this many ranges, so that a length that very many documents share is ranked in parts.
 HASH_RANGES = 1024
-# The knapsack fills at most this many words; the proportional shares leave less than that to it.
+# The knapsack fills at most this many words. Whole documents are added before it until less is left or none fits.
 KNAPSACK_WORDS = 200_000
 
 
@@ -97,6 +97,16 @@ def choose_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.nd
         if taken[i] < counts[i] and lengths[i] <= left:
             taken[i] += 1
             left -= int(lengths[i])
+    # Where much is still left, as beside a very long document, as many of each length as fit.
+    for i in range(len(lengths)):
+        if left <= KNAPSACK_WORDS:
+            break
+        free, length = int(counts[i] - taken[i]), int(lengths[i])
+        more = min(free, max(0, left - KNAPSACK_WORDS // 2) // length)
+        if more < free and left - more * length > max(KNAPSACK_WORDS, length - 1):
+            more += 1
+        taken[i] += more
+        left -= more * length
     taken += fill(lengths, counts - taken, min(left, KNAPSACK_WORDS))
     result = np.empty_like(taken)
     result[order] = taken

@@ -133,6 +133,12 @@ def test_mix_meets_its_targets(docs):
     assert sorted(rows) == sorted(mixing.mix_documents(docs).collect())
 
 
+def test_short_texts_fill_what_a_very_long_one_leaves():
+    lengths, counts = np.array([200, 2_000_000]), np.array([20_000, 1])
+    taken = mixing.choose_counts(lengths, counts, 3_000_000)
+    assert (taken <= counts).all() and (lengths * taken).sum() == 3_000_000
+
+
 def test_targets_share_what_small_sources_cannot_give():
     assert mixing.targets([100, 100, 100]) == pytest.approx([200, 500 / 3, 250 / 3])
     assert mixing.targets([0, 0]) == [0, 0]
