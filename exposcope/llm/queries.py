@@ -12,6 +12,7 @@ from exposcope.llm import (
     exact_dedup,
     language_id,
     language_model,
+    middle_fill,
     mixing,
     near_dedup,
     quality_model,
@@ -97,3 +98,17 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     scored = language_model.score_documents(docs, docs.filter(fold(7) != 2), rank_path())
     return scored.withColumn("held_out", fold(7) == 2)
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and proof that the text can be rebuilt."""
+    moved = middle_fill.fill_in_middle(documents(spark, data_dir))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle_fill.restored(), 256).alias("restored_sha256"),
+    )
