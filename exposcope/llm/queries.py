@@ -19,6 +19,7 @@ from exposcope.llm import (
     quality_rules,
     secret_scan,
     sharding,
+    whitening,
 )
 from exposcope.session import new_work_dir
 
@@ -112,3 +113,19 @@ def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(middle_fill.restored(), 256).alias("restored_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 widest directions of the embeddings: a row for each vector and component."""
+    result = whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    shares = F.array(*map(F.lit, result.explained)).cast("array<double>")
+    return result.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(result.n).cast("long").alias("n"),
+        # Null where even a long can't hold the exact sum.
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        shares[F.col("place")].alias("explained"),
+        F.lit(result.identity_error).alias("identity_error"),
+    )
