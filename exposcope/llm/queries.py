@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposcope.llm import (
     byte_bpe,
+    chat_trees,
     exact_dedup,
     language_id,
     language_model,
@@ -129,3 +133,37 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         shares[F.col("place")].alias("explained"),
         F.lit(result.identity_error).alias("identity_error"),
     )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation as its training sequence gives it back: digests of its turns and of what is trained on."""
+
+    def read(tree: dict, member: dict) -> tuple:
+        nodes = chat_trees.turns_of(tree, member)
+        turns = [chat_trees.read_turn(node["text"]) for node in nodes]
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(
+            chat_trees.unescape(node["text"][node["body_start"] - node["start"] : node["body_end"] - node["start"]])
+            for node in nodes
+            if node["trained"]
+        )
+        return (
+            member["conv_id"],
+            len(turns),
+            hashlib.sha256(whole.encode()).hexdigest(),
+            len(trained),
+            hashlib.sha256(trained.encode()).hexdigest(),
+            sum(len(node["text"]) for node in nodes),
+        )
+
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                tree = {name: batch.column(name)[at].as_py() for name in ("nodes", "conversations")}
+                found = zip(*(read(tree, member) for member in tree["conversations"]), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], names)
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    types = ["long", "long", "string", "long", "string", "long"]
+    schema = ", ".join(map(" ".join, zip(names, types, strict=True)))
+    return chat_trees.format_conversations(turns).mapInArrow(digests, schema)
