@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposcope.functions import is_alert
-from exposcope.operators.positions import positions
+from exposcope.operators.positions import positions, ranks
 
 # The 19 finding columns, in their fixed order.
 FINDING_COLUMNS = [
@@ -201,9 +201,7 @@ def filter_facets(records: DataFrame) -> DataFrame:
         .filter(F.col("value").isNotNull())
         .distinct()
     )
-    # One row per distinct value reaches this window.
-    by_value = Window.partitionBy("session_id", "facet").orderBy("value")
-    listed = values.select("session_id", "facet", (F.row_number().over(by_value) - 1).alias("pos"), "value")
+    listed = ranks(values, ["session_id", "facet"], [F.col("value").asc()], "pos").withColumn("pos", F.col("pos") - 1)
 
     bounds = records.groupBy("session_id").agg(
         F.min("risk_score").cast("long").alias("_lo"), F.max("risk_score").cast("long").alias("_hi")

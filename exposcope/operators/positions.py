@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from exposcope.session import new_work_dir
+
 DEFAULT_BLOCK_ROWS = 1 << 20
 
 
@@ -68,3 +70,28 @@ def positions(
         (offsets["_off"] + numbered["_local"]).cast("long").alias(name),
     )
     return out
+
+
+def ranks(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within ``partition_by``, for any order without ties.
+
+    The rows are sorted over all tasks and written once, so a group of any size
+    is split into pieces of neighbours. A row's position is its place in its
+    piece plus the rows in the group's earlier pieces, of which there are at
+    most as many as tasks.
+    """
+    path = new_work_dir(df.sparkSession, "ranks")
+    order = [*map(F.col, partition_by), *order_by]
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Spark numbers rows by task (upper bits) and place in the task.
+    placed.withColumn("_spot", F.monotonically_increasing_id()).write.parquet(path)
+    stored = df.sparkSession.read.parquet(path).withColumn("_piece", F.shiftright("_spot", 33))
+
+    keys = [*partition_by, "_piece"]
+    pieces = stored.groupBy(*keys).agg(F.min("_spot").alias("_first"), F.count("*").alias("_rows"))
+    earlier = Window.partitionBy(*partition_by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    shift = (before + 1 - F.col("_first")).alias("_shift")
+    starts = pieces.select(*[F.col(k).alias(f"_of_{k}") for k in keys], shift)
+    joined = stored.join(starts, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return joined.select(*df.columns, (F.col("_spot") + F.col("_shift")).alias(name))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from exposcope.functions import band, is_alert, severity_rank
 from exposcope.functions.scoring import SEVERITY_ORDER
+from exposcope.operators.positions import ranks
 
 
 def _count_if(cond) -> F.Column:
@@ -162,9 +163,7 @@ def host_summary(records: DataFrame) -> DataFrame:
     services, worst malicious count, highest risk, most frequent severity, and
     the host's rank in its session by risk (then ip)."""
     hosts = _host_rollup(records, with_details=True)
-    # One row per host reaches the window, not one per finding.
-    by_risk = Window.partitionBy("session_id").orderBy(F.col("max_risk").desc(), F.col("ip").asc())
-    return hosts.select(
+    return ranks(hosts, ["session_id"], [F.col("max_risk").desc(), F.col("ip").asc()]).select(
         "session_id",
         "ip",
         "hostname",
@@ -173,7 +172,7 @@ def host_summary(records: DataFrame) -> DataFrame:
         "max_malicious",
         "max_risk",
         "top_severity",
-        F.row_number().over(by_risk).alias("rank"),
+        F.col("rank").cast("int").alias("rank"),
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from exposcope.operators.positions import positions
+from exposcope.operators.positions import positions, ranks
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +35,21 @@ def test_global_positions(spark, rows, block_rows):
     got = positions(rows, [], [], "id", id_ascending=False, block_rows=block_rows, name="pos")
     expected = rows.withColumn("pos", F.row_number().over(Window.orderBy(F.col("id").desc())).cast("long"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_ranks_split_a_large_group(spark, rows):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    before = {name: spark.conf.get(name) for name in settings}
+    order = [F.col("score").desc_nulls_last(), F.col("id").asc()]
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = ranks(rows, ["grp"], order)
+        files = [f for f in got.inputFiles() if "/ranks-" in f]
+        result = got.collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    expected = rows.withColumn("rank", F.row_number().over(Window.partitionBy("grp").orderBy(*order)).cast("long"))
+    assert sorted(map(tuple, result), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert len(files) == 7 and ranks(rows.limit(0), ["grp"], order).count() == 0
