@@ -72,26 +72,51 @@ def positions(
     return out
 
 
-def ranks(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Add ``name``: the 1-based position of each row within ``partition_by``, for any order without ties.
+def _pieces(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
+    """The rows sorted over all tasks and written once, with ``_spot`` and ``_piece``.
 
-    The rows are sorted over all tasks and written once, so a group of any size
-    is split into pieces of neighbours. A row's position is its place in its
-    piece plus the rows in the group's earlier pieces, of which there are at
-    most as many as tasks.
+    A group of any size is split into pieces of neighbours, at most one a task;
+    ``_spot`` grows along the whole order.
     """
-    path = new_work_dir(df.sparkSession, "ranks")
+    path = new_work_dir(df.sparkSession, "sorted")
     order = [*map(F.col, partition_by), *order_by]
     placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
     # Spark numbers rows by task (upper bits) and place in the task.
     placed.withColumn("_spot", F.monotonically_increasing_id()).write.parquet(path)
-    stored = df.sparkSession.read.parquet(path).withColumn("_piece", F.shiftright("_spot", 33))
+    return df.sparkSession.read.parquet(path).withColumn("_piece", F.shiftright("_spot", 33))
+
+
+def _join_pieces(rows: DataFrame, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add what is known of each piece to its rows; keys may be null."""
+    renamed = pieces.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    return rows.join(renamed, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+
+
+def ranks(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within ``partition_by``, for any order without ties.
 
-    keys = [*partition_by, "_piece"]
-    pieces = stored.groupBy(*keys).agg(F.min("_spot").alias("_first"), F.count("*").alias("_rows"))
+    No task sorts a whole group: a row's position is its place in its piece of
+    the group plus the rows in the group's earlier pieces.
+    """
+    rows, keys = _pieces(df, partition_by, order_by), [*partition_by, "_piece"]
+    counted = rows.groupBy(*keys).agg(F.min("_spot").alias("_first"), F.count("*").alias("_rows"))
     earlier = Window.partitionBy(*partition_by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
-    shift = (before + 1 - F.col("_first")).alias("_shift")
-    starts = pieces.select(*[F.col(k).alias(f"_of_{k}") for k in keys], shift)
-    joined = stored.join(starts, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
-    return joined.select(*df.columns, (F.col("_spot") + F.col("_shift")).alias(name))
+    starts = counted.select(*keys, (before + 1 - F.col("_first")).alias("_shift"))
+    return _join_pieces(rows, starts, keys).select(*df.columns, (F.col("_spot") + F.col("_shift")).alias(name))
+
+
+def last_known(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], value: str) -> DataFrame:
+    """Fill each NULL in ``value`` with the last value before it in its group, if there is one.
+
+    As in :func:`ranks`, large groups are split: values are carried on inside
+    each piece, and from piece to piece by a table of their last values.
+    """
+    rows, keys = _pieces(df, partition_by, order_by), [*partition_by, "_piece"]
+    lasts = rows.groupBy(*keys).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_spot"))).alias("_last"))
+    earlier = Window.partitionBy(*partition_by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(*keys, F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    so_far = Window.partitionBy(*keys).orderBy("_spot").rowsBetween(Window.unboundedPreceding, 0)
+    inside = rows.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    filled = _join_pieces(inside, carried, keys).withColumn(value, F.coalesce(value, "_carried"))
+    return filled.select(*df.columns)

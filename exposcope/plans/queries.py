@@ -18,10 +18,12 @@ from exposcope.operators import (
     coverage,
     enrich,
     explore,
+    exposure,
     gap_model,
     history,
     identity,
     rules,
+    scan_plan as planning,
     summaries,
     targets,
     techniques,
@@ -228,6 +230,16 @@ def cidr_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.cidr_rollup(Tables(spark, data_dir).scan_records)
 
 
+def remediation_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return exposure.remediation_times(t.scan_runs, t.scan_records, t.service_catalog)
+
+
+def reputation_at_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return exposure.reputation_at_scan(t.scan_runs, t.scan_records, t.reputation_responses, t.service_catalog)
+
+
 # ---------------------------------------------------------------- service rules
 
 
@@ -275,6 +287,11 @@ def target_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.target_resolve(Tables(spark, data_dir).scan_requests)
 
 
+def scan_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return planning.scan_plan(t.scan_requests, t.scan_runs)
+
+
 # ---------------------------------------------------------------- ingest and enrichment
 
 
