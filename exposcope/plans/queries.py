@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from exposcope.operators import (
     alerts,
     approximate,
+    backfill,
     coverage,
     enrich,
     explore,
@@ -24,13 +25,15 @@ from exposcope.operators import (
     identity,
     rules,
     scan_plan as planning,
+    sketches,
     summaries,
     targets,
     techniques,
 )
 from exposcope.sources import reports as report_source
 from exposcope.sources import reputation as reputation_source
-from exposcope.session import new_work_dir
+from exposcope.session import new_work_dir, work_root
+from exposcope.sources.findings_log import FindingsLog
 from exposcope.sources.tables import Tables
 
 # Parameters of the standard views.
@@ -240,6 +243,27 @@ def reputation_at_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.reputation_at_scan(t.scan_runs, t.scan_records, t.reputation_responses, t.service_catalog)
 
 
+def daily_exposure_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily summaries in a fresh folder and count the hosts of the last 30 days from them."""
+    t = Tables(spark, data_dir)
+    path = new_work_dir(spark, "daily-exposure")
+    sketches.write_daily_sketches(t.scan_runs, t.scan_records, path)
+    return sketches.trailing_exposure(spark.read.parquet(path))
+
+
+def reputation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the repaired history to a fresh findings log and return the repaired records."""
+    t = Tables(spark, data_dir)
+    work_root(spark)
+    repaired = backfill.repaired_records(
+        t.scan_records, reputation_source.reputation_ingest(t.reputation_responses)
+    ).checkpoint()
+    log = FindingsLog(spark, new_work_dir(spark, "repaired-history"))
+    log.replace(backfill.repaired_history(t.scan_records, repaired))
+    changed = ["old_risk", "risk_score", "old_severity", "severity"]
+    return repaired.select("record_id", "session_id", "ip", *reputation_source.REPUTATION_COLUMNS, *changed)
+
+
 # ---------------------------------------------------------------- service rules
 
 
