@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 # Rows handled at once inside a task: bounds memory where texts are long.
@@ -58,3 +58,14 @@ def likely_in(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     words = wanted.select(*spot).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
     rows = df.select("*", *spot).join(F.broadcast(words), "_word")
     return rows.filter(F.expr("shiftright(_bits, _bit) & 1L = 1L")).select(*df.columns)
+
+
+def draw_rows(df: DataFrame, rows: int) -> list[Row]:
+    """About ``rows`` rows of ``df``, drawn by a hash of ``doc_id`` and ``text``: the same ones in every run.
+
+    Counting first tells how small a hash must be, so no task sends rows that aren't used.
+    """
+    share = rows / max(df.count(), rows)
+    drawn = df.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
+    # Copies of one row are drawn together, so there may be more.
+    return drawn.limit(2 * rows).collect()
