@@ -101,7 +101,7 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under models learned from six sevenths of them."""
     docs = documents(spark, data_dir)
-    scored = language_model.score_documents(docs, docs.filter(fold(7) != 2), rank_path())
+    scored = language_model.score_documents(docs, fold(7) != 2, rank_path())
     return scored.withColumn("held_out", fold(7) == 2)
 
 

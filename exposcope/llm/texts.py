@@ -61,11 +61,11 @@ def likely_in(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 
 def draw_rows(df: DataFrame, rows: int) -> list[Row]:
-    """About ``rows`` rows of ``df``, drawn by a hash of ``doc_id`` and ``text``: the same ones in every run.
+    """About ``rows`` rows of ``df``, drawn by a hash of all columns: the same ones in every run.
 
     Counting first tells how small a hash must be, so no task sends rows that aren't used.
     """
     share = rows / max(df.count(), rows)
-    drawn = df.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
+    drawn = df.filter(F.pmod(F.xxhash64(*df.columns), F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
     # Copies of one row are drawn together, so there may be more.
     return drawn.limit(2 * rows).collect()
