@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exposcope.llm.texts import map_slices, utf8
+from exposcope.llm.texts import draw_rows, map_slices, utf8
 
 # The classifier is fitted on at most this many positives and as many unlabelled rows, drawn by hash.
 FIT_ROWS = 20_000
@@ -76,11 +76,8 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.
         grad = grad + 1e-4 * w
         first, second = 0.9 * first + 0.1 * grad, 0.999 * second + 0.001 * grad * grad
         w = w - LEARNING_RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    # The boundary lies where the unlabelled rows part into the prior's shares, amid the rows next to it.
-    share = np.clip([1 - prior - BOUNDARY_SHARE, 1 - prior + BOUNDARY_SHARE], 0, 1)
-    boundary = float(np.quantile(u @ w, share).mean())
     weights = w[:-1] / scale
-    return weights, float(w[-1] - weights @ mean - boundary + np.log(GOOD_FROM / (1 - GOOD_FROM)))
+    return weights, float(w[-1] - weights @ mean)
 
 
 def feature_rows(docs: DataFrame) -> DataFrame:
@@ -93,7 +90,7 @@ def feature_rows(docs: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame) -> np.ndarray:
-    drawn = rows.orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(FIT_ROWS).select("features").collect()
+    drawn = draw_rows(rows.select("doc_id", "features"), FIT_ROWS)
     return np.array([r.features for r in drawn], float).reshape(-1, len(FEATURES))
 
 
@@ -109,14 +106,23 @@ def learn(rows: DataFrame, labels: DataFrame) -> tuple[list[float], float]:
     if not len(positive):
         prior = min(max(prior or 0.5, 0.01), 0.99)
         return [0.0] * len(FEATURES), float(np.log(prior / (1 - prior)))
-    weights, offset = fit(positive, _sample(rows), min(float(prior), 0.99))
-    return [float(w) for w in weights], offset
+    prior = min(float(prior), 0.99)
+    weights, offset = fit(positive, _sample(rows), prior)
+    weights = [float(w) for w in weights]
+    # The boundary lies where all rows part into the prior's shares, amid the rows next to it.
+    shares = [float(np.clip(1 - prior + side, 0, 1)) for side in (-BOUNDARY_SHARE, BOUNDARY_SHARE)]
+    around = rows.agg(F.percentile_approx(log_odds((weights, offset)), shares, 10_000)).first()[0]
+    return weights, offset - sum(around) / 2 + float(np.log(GOOD_FROM / (1 - GOOD_FROM)))
 
 
-def quality(model: tuple[list[float], float]) -> Column:
-    """The probability that a row's ``features`` are those of a good text."""
+def log_odds(model: tuple[list[float], float]) -> Column:
     weights, offset = model
     total = F.lit(offset)
     for i, weight in enumerate(weights):
         total = total + F.col("features")[i] * F.lit(weight)
-    return 1 / (1 + F.exp(-total))
+    return total
+
+
+def quality(model: tuple[list[float], float]) -> Column:
+    """The probability that a row's ``features`` are those of a good text."""
+    return 1 / (1 + F.exp(-log_odds(model)))

@@ -1,10 +1,11 @@
 """Quality rules judged per host.
 
-Every document is measured and tested against rules for single texts. The
-failures are then added up per host, and each host's failure rate is shrunk
-towards the rate of all hosts with a beta prior fitted to the hosts
-themselves, so that a host with few documents is not condemned by one of them.
-Documents of a host whose shrunk rate is too high are dropped with it.
+Every document is measured and tested against rules for single texts. Two of
+them drop the document itself. Failures of any rule, also of milder ones that
+say little about a single text, are added up per host, and each host's failure
+rate is shrunk towards the rate of all hosts with a beta prior fitted to the
+hosts themselves, so that a host with few documents is not condemned by one of
+them. A host whose rate is surely several times the common one is dropped whole.
 
 Defined results: a null or empty text has no words and fails; documents
 without a host form one group of their own; repeated rows count each; other
@@ -25,8 +26,13 @@ WINDOW_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# A host whose shrunk failure rate exceeds this is dropped whole.
-MAX_HOST_FAILURE_RATE = 0.5
+# Signs that count against a host only: many symbols, repeated lines, and words of an unusual mean length.
+MAX_SYMBOLS_PER_WORD = 0.1
+MAX_REPEATED_LINES_PER_WORD = 0.03
+MEAN_WORD_CHARS = (3, 12)
+# A host is dropped if its failure rate, less so many standard deviations, is more than so many times that of all hosts.
+DEVIATIONS = 2.0
+MAX_TIMES_COMMON_RATE = 3.0
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 NOT_SYMBOLS = bytes(b for b in range(256) if b not in SYMBOLS)
@@ -88,15 +94,29 @@ def fails() -> Column:
     )
 
 
+def counts_against_host() -> Column:
+    """Whether a text fails any rule, the milder ones included."""
+    words = F.greatest("n_words", F.lit(1))
+    shortest, longest = MEAN_WORD_CHARS
+    return (
+        F.col("base_failed")
+        | (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * words)
+        | (F.col("n_dup_lines") > MAX_REPEATED_LINES_PER_WORD * words)
+        | ~F.col("word_chars").between(shortest * words, longest * words)
+    )
+
+
 def host_rates(judged: DataFrame) -> DataFrame:
-    """Per host: ``n_docs, n_failed, host_rate``, the rate shrunk with the beta prior of all hosts.
+    """Per host: ``n_docs, n_failed, host_rate, host_condemned``, the rate shrunk with the beta prior of all hosts.
+
+    ``judged`` has ``host`` and whether a text ``failed``.
 
     The prior's mean and weight come from the hosts' own rates by the method
     of moments; rates that vary no more than chance give a prior as heavy as
     all documents, which leaves every host at the common rate.
     """
     hosts = judged.groupBy("host").agg(
-        F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")
+        F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed")
     )
     rate = F.col("n_failed") / F.col("n_docs")
     moments = hosts.agg(
@@ -111,7 +131,9 @@ def host_rates(judged: DataFrame) -> DataFrame:
     between = square / max(n, 1) - mean**2 - mean * (1 - mean) * k / max(n, 1)
     weight = min(float(n), max(1.0, mean * (1 - mean) / between - 1)) if between > 0 else float(n)
     shrunk = (F.col("n_failed") + F.lit(mean * weight)) / (F.col("n_docs") + F.lit(weight))
-    return hosts.select("host", "n_docs", "n_failed", shrunk.alias("host_rate"))
+    deviation = F.sqrt(shrunk * (1 - shrunk) / (F.col("n_docs") + F.lit(weight + 1)))
+    condemned = shrunk - DEVIATIONS * deviation > MAX_TIMES_COMMON_RATE * mean
+    return hosts.select("host", "n_docs", "n_failed", shrunk.alias("host_rate"), condemned.alias("host_condemned"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -120,7 +142,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "quality-rules")
     measured(docs).withColumn("base_failed", fails()).write.parquet(path)
     judged = spark.read.parquet(path)
-    rates = host_rates(judged).select(F.col("host").alias("rated"), "host_rate")
+    rates = host_rates(judged.withColumn("failed", counts_against_host())).withColumnRenamed("host", "rated")
     joined = judged.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left")
-    kept = ~F.col("base_failed") & (F.col("host_rate") <= MAX_HOST_FAILURE_RATE)
-    return joined.withColumn("kept", kept).drop("rated")
+    kept = ~F.col("base_failed") & ~F.col("host_condemned")
+    return joined.withColumn("kept", kept).drop("rated", "n_docs", "n_failed", "host_condemned")

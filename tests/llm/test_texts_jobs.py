@@ -161,11 +161,22 @@ def test_rule_measures(docs):
 
 def test_one_bad_document_does_not_condemn_a_host(spark):
     judged = [("good", False)] * 500 + [("small", True)] + [("bad", True)] * 400
-    rates = quality_rules.host_rates(spark.createDataFrame(judged, "host string, base_failed boolean"))
+    rates = quality_rules.host_rates(spark.createDataFrame(judged, "host string, failed boolean"))
     rate = {r.host: r.host_rate for r in rates.collect()}
     assert rate["good"] < 0.05 < rate["small"] < rate["bad"]
 
 
+def test_a_bad_host_takes_its_passing_texts_with_it(spark):
+    # Made-up hosts: each text of 30 different words passes; symbols count against its host only.
+    plain = " ".join(f"word{i}" for i in range(30))
+    rows = [(f"good{h}", plain) for h in range(20) for _ in range(40)] + [("good0", "short")] * 3
+    rows += [("bad", plain)] * 10 + [("bad", plain + " #### ||||")] * 30 + [("tiny", "short"), ("tiny", plain)]
+    docs = spark.createDataFrame([(i, text, host) for i, (host, text) in enumerate(rows)], "doc_id long, text string, source string")
+    kept = {(rows[r.doc_id][0], r.base_failed): r.kept for r in quality_rules.judge_documents(docs).collect()}
+    assert not kept["bad", False] and kept["tiny", False] and all(kept[f"good{h}", False] for h in range(20))
+    assert not kept["tiny", True] and not kept["good0", True]
+
+
 def test_empty_tables(empty):
     for run in (
         exact_dedup.exact_duplicates,
