@@ -1,4 +1,4 @@
-"""How long services stay exposed, and how risky findings were by what was known when they were made."""
+"""How exposed hosts are over the history: how long, how badly, and how that changes from scan to scan."""
 
 from __future__ import annotations
 
@@ -81,3 +81,51 @@ def reputation_at_scan(runs: DataFrame, records: DataFrame, responses: DataFrame
         "risk_score",
         severity("risk_score").alias("severity"),
     )
+
+
+def host_exposure_score(runs: DataFrame, records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every host of a known session, ranked by its worst service in its latest session, its reputation and its exposure.
+
+    ``score`` is the risk plus a share below one that grows with the days from
+    the host's first session to its latest: days only decide among equal risks.
+    """
+    keyed = with_catalog_rule(records.select("ip", "session_id", "service", "malicious_reports"), catalog)
+    worst = F.min(F.struct((-F.col("bonus")).alias("less_bonus"), "service_key"))
+    seen = keyed.groupBy("ip", "session_id").agg(worst.alias("worst"), F.max("malicious_reports").alias("malicious"))
+    dated = seen.join(runs.select("session_id", "started_at"), "session_id")
+    hosts = dated.groupBy("ip").agg(
+        F.max_by("worst", F.struct("started_at", "session_id")).alias("worst"),
+        F.max("malicious").alias("malicious"),
+        (F.datediff(F.max("started_at"), F.min("started_at")) + 1).alias("days_exposed"),
+    )
+    scored = hosts.withColumn("risk", risk_score(-F.col("worst.less_bonus"), "malicious")).select(
+        "ip",
+        F.col("worst.service_key").alias("worst_service"),
+        "malicious",
+        "days_exposed",
+        "risk",
+        (F.col("risk") + 1 - 1 / F.col("days_exposed")).alias("score"),
+    )
+    ranked = ranks(scored, [], [F.col("score").desc(), F.col("malicious").desc(), F.col("ip").asc()])
+    return ranked.select(F.col("rank").cast("int").alias("rank"), *scored.columns)
+
+
+def session_diff_report(runs: DataFrame, records: DataFrame) -> DataFrame:
+    """Hosts that appeared or disappeared between a session and the one before it over the same set of targets.
+
+    Sessions without records don't take part: their scan may have failed.
+    """
+    hosts = records.groupBy("session_id", "ip").agg(F.max("risk_score").alias("max_risk"))
+    filled = runs.join(hosts.select("session_id"), "session_id", "left_semi")
+    over = filled.select("session_id", "started_at", F.sort_array(F.array_distinct("targets")).alias("over"))
+    placed = ranks(over, ["over"], [F.col("started_at").asc(), F.col("session_id").asc()], "at")
+    previous = placed.select("over", (F.col("at") + 1).alias("at"), F.col("session_id").alias("prev_session_id"))
+    pairs = placed.join(previous, ["over", "at"]).select("session_id", "prev_session_id")
+
+    earlier = hosts.select(F.col("session_id").alias("prev_session_id"), "ip")
+    appeared = hosts.join(pairs, "session_id").join(earlier, ["prev_session_id", "ip"], "left_anti")
+    gone = earlier.join(pairs, "prev_session_id").join(hosts, ["session_id", "ip"], "left_anti")
+    columns = ["session_id", "prev_session_id", "ip", "change", "max_risk"]
+    return appeared.withColumn("change", F.lit("appeared")).select(*columns).unionByName(
+        gone.withColumns({"change": F.lit("disappeared"), "max_risk": F.lit(None).cast("double")}).select(*columns)
+    )

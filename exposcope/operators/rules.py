@@ -117,6 +117,20 @@ WHERE stored_risk <> risk_score OR stored_severity IS DISTINCT FROM severity
 """
 
 
+def catalog_drift(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Stored findings whose vulnerability, reference or CVSS is not the catalog's any more, by the old values."""
+    rule = ["vulnerability", "cve_ref", "cvss"]
+    stored = records.select("session_id", "ip", "service", *[F.col(c).alias(f"old_{c}") for c in rule])
+    looked = with_catalog_rule(stored, catalog)
+    same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in rule]
+    drifted = looked.filter(~(same[0] & same[1] & same[2]))
+    return drifted.groupBy("service_key", *[f"old_{c}" for c in rule], *rule).agg(
+        F.count(F.lit(1)).alias("findings"),
+        F.count_distinct("ip").alias("hosts"),
+        F.count_distinct("session_id").alias("sessions"),
+    )
+
+
 def unmatched_services(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Service keys in the history that no catalog rule matches (``unknown`` itself matches)."""
     keys = small_side(catalog.select(F.col("service_key").alias("_key")))

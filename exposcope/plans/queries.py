@@ -238,6 +238,21 @@ def remediation_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.remediation_times(t.scan_runs, t.scan_records, t.service_catalog)
 
 
+def host_exposure_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return exposure.host_exposure_score(t.scan_runs, t.scan_records, t.service_catalog)
+
+
+def session_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return exposure.session_diff_report(t.scan_runs, t.scan_records)
+
+
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return rules.catalog_drift(t.scan_records, t.service_catalog)
+
+
 def reputation_at_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return exposure.reputation_at_scan(t.scan_runs, t.scan_records, t.reputation_responses, t.service_catalog)
