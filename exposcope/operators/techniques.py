@@ -124,16 +124,20 @@ FROM ({TECHNIQUE_SCORE_SQL}) GROUP BY score
 """
 
 
-def current_technique_ranking(objects: DataFrame) -> DataFrame:
-    """The current catalog: the latest version of each object, revoked and
-    deprecated ones dropped, ranked by score then arrival."""
+def current_techniques(objects: DataFrame) -> DataFrame:
+    """The current catalog: the latest version of each object, revoked and deprecated ones dropped."""
     scored = scored_techniques(objects)
     latest = scored.groupBy("stix_id").agg(
-        F.max(F.struct("modified", "object_seq", "name", "score", "revoked", "deprecated")).alias("_v")
+        F.max(F.struct("modified", "object_seq", "name", "score", "revoked", "deprecated", "description")).alias("_v")
     )
-    current = latest.select("stix_id", "_v.*").filter(
+    return latest.select("stix_id", "_v.*").filter(
         ~F.coalesce(F.col("revoked"), F.lit(False)) & ~F.coalesce(F.col("deprecated"), F.lit(False))
     )
+
+
+def current_technique_ranking(objects: DataFrame) -> DataFrame:
+    """The current catalog, ranked by score then arrival."""
+    current = current_techniques(objects)
     ranked = positions(current.select("stix_id", "object_seq", "name", "score"), [], [("score", False)], "object_seq")
     return ranked.select("stix_id", "object_seq", "name", "score", F.col("rank").cast("int").alias("rank"))
 

@@ -28,6 +28,7 @@ from exposcope.operators import (
     sketches,
     summaries,
     targets,
+    technique_search as word_index,
     techniques,
 )
 from exposcope.sources import reports as report_source
@@ -94,6 +95,14 @@ def current_technique_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return techniques.current_technique_ranking(Tables(spark, data_dir).threat_objects)
 
 
+def technique_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the current techniques in a fresh folder and find the ten that best match each service rule."""
+    t = Tables(spark, data_dir)
+    path = new_work_dir(spark, "technique-index")
+    word_index.write_index(t.threat_objects, path)
+    return word_index.search(t.service_catalog, "service_key", "vulnerability", path)
+
+
 # ---------------------------------------------------------------- exploring findings
 
 
