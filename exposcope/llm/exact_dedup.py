@@ -1,9 +1,10 @@
 """Exact duplicates by an exchange of compressed fingerprints.
 
-Each partition sorts the fingerprints of its texts, cuts the list by owner and
-sends every owner its part as Golomb-Rice coded gaps. An owner answers each
-partition with a bitmap of the fingerprints it saw more than once. Only texts
-marked in a bitmap are shuffled, grouped by their bytes and so verified.
+Each partition sorts the distinct fingerprints of its texts, cuts the list by
+owner and sends every owner its part as Golomb-Rice coded gaps. An owner answers
+each partition with a bitmap of the fingerprints that others sent too. Only texts
+marked there, or repeated within their partition, are shuffled, grouped by their
+bytes and so verified.
 
 Texts are equal when they are identical after lower-casing A-Z. Defined
 results: a null text counts as empty, and empty texts are equal; a group
@@ -14,6 +15,7 @@ without any ``doc_id`` has a null ``keep_id``; rows that repeat the kept row's
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +49,7 @@ def golomb_decode(n: int, k: int, quotients: bytes, remainders: bytes) -> np.nda
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_sha256, fingerprint, part`` per row; ``part`` is the partition that read it."""
+    """``doc_id, text_sha256, fingerprint`` per row."""
 
     def compute(part: pa.RecordBatch) -> dict[str, object]:
         digests = [hashlib.sha256(data.lower()).digest() for data in part.column("data").to_pylist()]
@@ -57,86 +59,85 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             "fingerprint": pa.array(short, pa.int64()),
         }
 
-    rows = docs.select("doc_id", utf8().alias("data"), F.spark_partition_id().alias("part"))
-    return map_slices(rows, compute, ["doc_id", "part"], "text_sha256 string, fingerprint long")
-
-
-def _send(owners: int):
-    """A partition's message to each owner."""
-
-    def run(table: pa.Table) -> pa.Table:
-        values = np.sort(table.column("fingerprint").to_numpy())
-        out = []
-        for owner in np.unique(values % owners):
-            own = values[values % owners == owner] // owners
-            k, quotients, remainders = golomb_encode(own)
-            out.append((int(owner), table.column("part")[0].as_py(), len(own), k, quotients, remainders))
-        return pa.table(dict(zip(MESSAGE.names, map(list, zip(*out, strict=True)), strict=True)), schema=MESSAGE)
-
-    return run
-
-
-MESSAGE = pa.schema(
-    [
-        ("owner", pa.int32()),
-        ("part", pa.int32()),
-        ("n", pa.int32()),
-        ("k", pa.int32()),
-        ("quotients", pa.binary()),
-        ("remainders", pa.binary()),
-    ]
-)
-
-
-def _answer(messages: pa.Table) -> pa.Table:
-    """An owner's bitmap for each partition: one bit per sent fingerprint, set if it came more than once."""
-    rows = messages.to_pylist()
-    lists = [golomb_decode(m["n"], m["k"], m["quotients"], m["remainders"]) for m in rows]
-    _, group, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    repeated = np.split(counts[group] > 1, np.cumsum([len(x) for x in lists])[:-1])
+    return map_slices(docs.select("doc_id", utf8().alias("data")), compute, ["doc_id"], "text_sha256 string, fingerprint long")
+
+
+# ``again`` has a bit for each sent fingerprint: whether the partition itself holds it more than once.
+MESSAGE = "owner int, part int, n int, k int, quotients binary, remainders binary, again binary"
+
+
+def messages(prints: DataFrame, owners: int) -> DataFrame:
+    """Each partition's message to each owner; a fingerprint is sent once, however many copies the partition holds."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, part = [np.empty(0, np.int64)], 0
+        for batch in batches:
+            if batch.num_rows:
+                found.append(batch.column(0).to_numpy())
+                part = batch.column(1)[0].as_py()
+        values, counts = np.unique(np.concatenate(found), return_counts=True)
+        order = np.argsort(values % owners, kind="stable")
+        values, counts = values[order], counts[order]
+        present, starts = np.unique(values % owners, return_index=True)
+        for owner, own, copies in zip(present, np.split(values, starts[1:]), np.split(counts, starts[1:]), strict=False):
+            k, quotients, remainders = golomb_encode(own // owners)
+            again = np.packbits(copies > 1).tobytes()
+            row = [int(owner), part, len(own), k, quotients, remainders, again]
+            types = [pa.int32()] * 4 + [pa.binary()] * 3
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([value], kind) for value, kind in zip(row, types, strict=True)],
+                names=[field.split()[0] for field in MESSAGE.split(", ")],
+            )
+
+    return prints.select("fingerprint", F.spark_partition_id().alias("part")).mapInArrow(run, MESSAGE)
+
+
+def _answer(lists: pa.Table) -> pa.Table:
+    """An owner's bitmap for each partition: one bit per sent fingerprint, set if others sent it too."""
+    rows = lists.to_pylist()
+    sent = [golomb_decode(m["n"], m["k"], m["quotients"], m["remainders"]) for m in rows]
+    _, group, counts = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+    shared = np.split(counts[group] > 1, np.cumsum([len(x) for x in sent])[:-1])
     return pa.table(
         {
             "owner": pa.array([m["owner"] for m in rows], pa.int32()),
             "part": pa.array([m["part"] for m in rows], pa.int32()),
-            "bitmap": pa.array([np.packbits(x).tobytes() for x in repeated], pa.binary()),
+            "shared": pa.array([np.packbits(x).tobytes() for x in shared], pa.binary()),
         }
     )
 
 
-def _mark(owners: int):
-    """A partition's suspect fingerprints, read off the owners' bitmaps."""
+def marked_fingerprints(answered: DataFrame, owners: int) -> DataFrame:
+    """The fingerprints whose bit is set in the partition's own bitmap or in the owner's."""
 
-    def run(own: pa.Table, answers: pa.Table) -> pa.Table:
-        values = np.sort(own.column("fingerprint").to_numpy())
-        found = [np.empty(0, np.int64)]
-        for answer in answers.to_pylist():
-            sent = values[values % owners == answer["owner"]]
-            bits = np.unpackbits(np.frombuffer(answer["bitmap"], np.uint8))[: len(sent)]
-            found.append(np.unique(sent[bits == 1]))
-        return pa.table({"fingerprint": np.concatenate(found)})
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for m in batch.to_pylist():
+                values = golomb_decode(m["n"], m["k"], m["quotients"], m["remainders"]) * owners + m["owner"]
+                either = np.frombuffer(m["again"], np.uint8) | np.frombuffer(m["shared"], np.uint8)
+                marked = values[np.unpackbits(either)[: m["n"]] == 1]
+                yield pa.RecordBatch.from_arrays([pa.array(marked, pa.int64())], names=["fingerprint"])
 
-    return run
+    return answered.mapInArrow(run, "fingerprint long").distinct()
 
 
-def suspects(prints: DataFrame) -> DataFrame:
-    """The distinct fingerprints that more than one row has, found by the exchange."""
+def suspects(prints: DataFrame, folder: str) -> DataFrame:
+    """The distinct fingerprints that more than one row has, found by the exchange; messages are kept in ``folder``."""
     owners = max(8, -(-prints.count() // OWNER_ROWS))
-    lists = prints.select("part", "fingerprint")
-    ddl = "owner int, part int, n int, k int, quotients binary, remainders binary"
-    messages = lists.groupBy("part").applyInArrow(_send(owners), ddl)
-    answers = messages.groupBy("owner").applyInArrow(_answer, "owner int, part int, bitmap binary")
-    marked = lists.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(_mark(owners), "fingerprint long")
-    return marked.distinct()
+    # Written once, so that the answers fit the lists that they are joined to.
+    messages(prints, owners).write.parquet(f"{folder}/messages")
+    sent = prints.sparkSession.read.parquet(f"{folder}/messages")
+    answers = sent.drop("again").groupBy("owner").applyInArrow(_answer, "owner int, part int, shared binary")
+    return marked_fingerprints(sent.join(answers, ["owner", "part"]), owners)
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id, keep_id, group_size, kept, text_sha256``; of equal texts the largest ``doc_id`` stays."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "exact-dedup")
-    # Written once, so that every later step sees the same rows in the same parts.
     fingerprints(docs).write.parquet(f"{folder}/fingerprints")
     prints = spark.read.parquet(f"{folder}/fingerprints")
-    suspects(prints).write.parquet(f"{folder}/suspects")
+    suspects(prints, folder).write.parquet(f"{folder}/suspects")
     marked = spark.read.parquet(f"{folder}/suspects")
 
     doubtful = prints.join(marked, "fingerprint", "left_semi").select("doc_id").distinct()

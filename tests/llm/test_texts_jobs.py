@@ -58,6 +58,23 @@ def test_exact_duplicates(docs):
     assert {tuple(r) for r in exact_dedup.exact_duplicates(docs).collect()} == expected
 
 
+def test_copies_within_and_across_partitions(spark):
+    # Most rows are copies of one text, dealt over all partitions; one pair shares a partition, one doesn't.
+    texts = ["common"] * 300 + ["near pair"] * 2 + [f"single {i}" for i in range(97)] + ["far pair"]
+    rows = list(enumerate(["far pair", *texts])) + [(None, "no id"), (None, "NO ID"), (7, "common"), (None, None)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 5), "doc_id long, text string")
+    sizes = Counter((text or "").lower() for _, text in rows)
+    found = exact_dedup.exact_duplicates(docs).collect()
+    assert Counter((r.doc_id, r.group_size) for r in found) == Counter((i, sizes[(t or "").lower()]) for i, t in rows)
+    assert all(r.keep_id is None and not r.kept for r in found if r.doc_id is None)
+
+
+def test_a_fingerprint_is_sent_once_per_partition(spark):
+    prints = spark.createDataFrame([(5,)] * 1000 + [(i,) for i in range(100, 120)], "fingerprint long").coalesce(1)
+    sent = exact_dedup.messages(prints, 8).collect()
+    assert sum(m.n for m in sent) == 21
+
+
 def test_golomb_codes_round_trip():
     rng = np.random.default_rng(1)
     for values in ([], [0], [5, 5, 5], [0, 1, 1 << 47], rng.integers(0, 1 << 40, 1000)):
