@@ -3,6 +3,12 @@
 Each stage takes ``(spark, docs, data_dir)``; what it returns is written as
 Parquet and read again as the next stage's ``docs``. All stages but the last
 return the columns of the documents.
+
+Stages tell rows apart by a number of their own, not by ``doc_id``. So rows
+without an id, and rows that share one, are treated like any others: of
+repeated rows one stays. A null text is empty. Documents without a letter have
+no language and go. A null ``source`` is a source of its own. Other columns
+are carried along, whatever their names.
 """
 
 from __future__ import annotations
@@ -14,32 +20,48 @@ from exposcope.llm import byte_bpe, exact_dedup, language_id, mixing, near_dedup
 from exposcope.session import new_work_dir
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ids are not among the dropped ones."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc`` per document: a number and all its columns, stored so that every later read sees the same numbers."""
+    path = f"{new_work_dir(docs.sparkSession, 'numbered')}/documents"
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The numbered documents as operators read them, with the number in place of the id."""
+    return rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source")
+
+
+def chosen(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered documents whose numbers are among the ``doc_id`` of ``kept``."""
+    return rows.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; profiles are learned from the documents themselves."""
-    judged = language_id.identify_languages(docs, language_id.learn_profiles(docs))
-    return without(docs, judged.filter(F.col("lang_pred") == language_id.UNKNOWN))
+    rows = numbered(docs)
+    judged = language_id.identify_languages(by_row(rows), language_id.learn_profiles(docs))
+    return chosen(rows, judged.filter(F.col("lang_pred") != language_id.UNKNOWN))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return without(docs, exact_dedup.exact_duplicates(docs).filter("NOT kept"))
+    rows = numbered(docs)
+    return chosen(rows, exact_dedup.exact_duplicates(by_row(rows)).filter("kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return without(docs, near_dedup.near_duplicates(docs).filter("NOT kept"))
+    rows = numbered(docs)
+    return chosen(rows, near_dedup.near_duplicates(by_row(rows)).filter("kept"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that every source has its share of the mix."""
-    copies = mixing.mix_documents(docs).filter("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*docs.columns)
+    rows = numbered(docs)
+    mix = mixing.mix_documents(by_row(rows)).filter("copies > 0")
+    copies = mix.select(F.col("doc_id").alias("row"), F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.join(copies, "row").select("doc.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
