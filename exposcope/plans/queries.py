@@ -26,6 +26,7 @@ from exposcope.operators import (
     rules,
     scan_plan as planning,
     sketches,
+    software,
     summaries,
     targets,
     technique_search as word_index,
@@ -320,6 +321,11 @@ def history_rescore_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rescore_audit(t.scan_records, t.service_catalog)
 
 
+def outdated_software(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return software.outdated_software(t.scan_runs, t.scan_records)
+
+
 # ---------------------------------------------------------------- targets
 
 
@@ -365,6 +371,14 @@ def enrich_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_findings(observations(spark, data_dir), rep, t.service_catalog)
 
 
+def closed_port_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings of ports that were reported as closed or filtered."""
+    t = Tables(spark, data_dir)
+    reported = report_source.observations_from_parsed(report_source.parse_reports(t.scan_reports), with_state=True)
+    rep = reputation_source.reputation_ingest(t.reputation_responses)
+    return enrich.closed_port_findings(reported, rep, t.service_catalog)
+
+
 def union_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh observations and stored findings in one table, repeats kept."""
     cols = ["session_id", "ip", "hostname", "port", "service", "product", "version"]
