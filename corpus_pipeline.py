@@ -4,9 +4,8 @@ Each stage takes ``(spark, docs, data_dir)``; what it returns is written as
 Parquet and read again as the next stage's ``docs``. All stages but the last
 return the columns of the documents.
 
-Stages tell rows apart by a number of their own, not by ``doc_id``. So rows
-without an id, and rows that share one, are treated like any others: of
-repeated rows one stays. A null text is empty. Documents without a letter have
+Rows without an id, and rows that share one, are treated like any others: where
+there are such rows, stages number all rows anew. Of repeated rows one stays. A null text is empty. Documents without a letter have
 no language and go. A null ``source`` is a source of its own. Other columns
 are carried along, whatever their names.
 """
@@ -21,7 +20,14 @@ from exposcope.session import new_work_dir
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``row, doc`` per document: a number and all its columns, stored so that every later read sees the same numbers."""
+    """``row, doc`` per document: a number of its own, and all its columns.
+
+    Ids that are all there and all different serve as they are. Otherwise the
+    rows are numbered and stored, so that every later read sees the same numbers.
+    """
+    counted = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    if counted.rows == counted.ids:
+        return docs.select(F.col("doc_id").alias("row"), F.struct("*").alias("doc"))
     path = f"{new_work_dir(docs.sparkSession, 'numbered')}/documents"
     docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
