@@ -221,29 +221,22 @@ FROM scan_records a JOIN mode m USING (session_id, ip) GROUP BY a.session_id, a.
 def host_service_heatmap(records: DataFrame) -> DataFrame:
     """The full host-by-service grid of each session with the highest risk, 0.0 where absent.
 
-    The grid is built without a many-to-many join: each host row receives its
-    session's (small) list of distinct services by a many-to-one join, and the
-    list is exploded per host, so a session with many hosts is spread over
-    many tasks.
+    Each host has one row with its own services and their risks, and receives its
+    session's list of services by a many-to-one join. The services it lacks are
+    added there, so only findings are moved between tasks, never the grid, and
+    a session with many hosts is spread over many tasks.
     """
     cells = (
         records.filter(F.col("ip").isNotNull() & F.col("service").isNotNull())
         .groupBy("session_id", "ip", "service")
-        .agg(F.max("risk_score").alias("max_risk"))
+        .agg(F.coalesce(F.max("risk_score"), F.lit(0.0)).alias("max_risk"))
     )
-    hosts = cells.select("session_id", "ip").distinct()
-    services = (
-        cells.select("session_id", "service")
-        .distinct()
-        .groupBy("session_id")
-        .agg(F.collect_list("service").alias("_services"))
-    )
-    grid = hosts.join(services, "session_id").select(
-        "session_id", "ip", F.explode("_services").alias("service")
-    )
-    return grid.join(cells, ["session_id", "ip", "service"], "left").select(
-        "session_id", "ip", "service", F.coalesce(F.col("max_risk"), F.lit(0.0)).alias("max_risk")
+    hosts = cells.groupBy("session_id", "ip").agg(F.collect_list(F.struct("service", "max_risk")).alias("_own"))
+    services = cells.groupBy("session_id").agg(F.collect_set("service").alias("_services"))
+    lacking = F.transform(
+        F.array_except("_services", "_own.service"), lambda s: F.struct(s.alias("service"), F.lit(0.0).alias("max_risk"))
     )
+    return hosts.join(services, "session_id").select("session_id", "ip", F.inline(F.concat("_own", lacking)))
 
 
 HOST_SERVICE_HEATMAP_SQL = """

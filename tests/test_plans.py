@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from exposcope.operators.summaries import host_service_heatmap
 from exposcope.plans import queries as q
+from exposcope.sources.tables import Tables
 
 READ_ONLY = [
     name
@@ -55,3 +57,9 @@ def test_top_k_is_not_a_full_sort(spark, odd_dir):
 def test_alert_filter_reaches_the_scan(spark, odd_dir):
     plan = _plan(q.alert_findings(spark, odd_dir))
     assert "In(severity, [Critical,High])" in _pushed(plan)
+
+
+def test_heatmap_moves_no_grid(spark, odd_dir):
+    plan = host_service_heatmap(Tables(spark, odd_dir).scan_records)._jdf.queryExecution().executedPlan().toString()
+    # The rows of the grid are made last: what is above them in the plan moves nothing.
+    assert "Exchange" not in plan[: plan.index("Generate")]
