@@ -20,7 +20,11 @@ EXPORT_SCHEMA = (
     "vulnerability string, cve_ref string, cvss double, action string"
 )
 
+# A file whose fields may hold line breaks is read by one task, so none gets more rows.
+FILE_ROWS = 500_000
+
 WRITE_OPTIONS = {
+    "maxRecordsPerFile": str(FILE_ROWS),
     "header": "true",
     "sep": ",",
     "quote": '"',

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from exposcope.operators.explore import FINDING_COLUMNS
 from exposcope.session import new_work_dir
-from exposcope.sources.csv_export import EXPORT_SCHEMA, export_csv, read_export
+from exposcope.sources.csv_export import EXPORT_SCHEMA, WRITE_OPTIONS, export_csv, read_export
 from tests.conftest import same_rows
 
 
@@ -36,3 +38,12 @@ def test_round_trip_of_records(spark, data_dir):
     export_csv(records, out)
     back = read_export(spark, out)
     assert same_rows(_null_as_empty(back.collect()), _null_as_empty(records.select(*FINDING_COLUMNS).collect()))
+
+
+def test_no_file_gets_all_rows(spark, monkeypatch):
+    path = new_work_dir(spark, "test-csv")
+    monkeypatch.setitem(WRITE_OPTIONS, "maxRecordsPerFile", "10")
+    findings = spark.range(0, 35, 1, 1).select(*[F.lit(None).cast("string").alias(c) for c in FINDING_COLUMNS])
+    export_csv(findings, path)
+    back = read_export(spark, path)
+    assert back.count() == 35 and len(back.inputFiles()) == 4
