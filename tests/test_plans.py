@@ -6,7 +6,6 @@ import pytest
 
 from exposcope.operators.summaries import host_service_heatmap
 from exposcope.plans import queries as q
-from exposcope.sources.tables import Tables
 
 READ_ONLY = [
     name
@@ -59,7 +58,8 @@ def test_alert_filter_reaches_the_scan(spark, odd_dir):
     assert "In(severity, [Critical,High])" in _pushed(plan)
 
 
-def test_heatmap_moves_no_grid(spark, odd_dir):
-    plan = host_service_heatmap(Tables(spark, odd_dir).scan_records)._jdf.queryExecution().executedPlan().toString()
+def test_heatmap_moves_no_grid(spark):
+    records = spark.range(9).selectExpr("1 AS session_id", "string(id) AS ip", "string(id % 3) AS service", "1.0D AS risk_score")
+    plan = host_service_heatmap(records)._jdf.queryExecution().executedPlan().toString()
     # The rows of the grid are made last: what is above them in the plan moves nothing.
     assert "Exchange" not in plan[: plan.index("Generate")]
