@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from exposcope.operators.positions import last_known, positions, ranks
+from exposcope.plans.scan_job import number_records
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +64,11 @@ def test_last_known_values_reach_over_pieces(rows, many_pieces):
     expected = sparse.withColumn("seen", F.last("seen", ignorenulls=True).over(whole)).collect()
     got = last_known(sparse, ["grp"], [F.col("id").asc()], "seen")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected), key=str)
+
+
+def test_record_ids_are_dealt_by_all_tasks(spark, many_pieces):
+    # Reports numbered without gaps, ten findings each.
+    places = ["id div 10 AS report_id", "cast(id % 10 div 3 AS int) AS host_pos", "cast(id % 10 % 3 AS int) AS port_pos"]
+    got = number_records(spark.range(5000).selectExpr(*places, "id").repartition(3), 101)
+    assert len(got.inputFiles()) == many_pieces
+    assert got.count() == 5000 and got.filter("record_id != id + 101").count() == 0
