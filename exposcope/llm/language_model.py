@@ -3,10 +3,11 @@
 The model predicts a text's words, A-Z lower-cased, and its end. A word is the
 ids of its subwords. Self-attention over the subwords before a position yields
 the shares of a few components there, and each component is a distribution
-over all ids; the probability of an id is the mixture. Gradients fit the
-attention to a drawn sample of texts. Then one pass over all training texts
-sums up, for every id, which components account for it: these sums are the
-components that score, and they tell what ids outside the sample mean as context.
+over all ids; the probability of an id is the mixture. A few drawn texts give
+the weights their start. Then every training text takes part in fitting them:
+each task follows the gradients of its own texts, and the tasks' changes are
+averaged. The same pass sums up, for every id, which components account for it:
+these sums are the components that score.
 
 A word's probability is the product over its subwords, given that a word starts
 there, times the chance that the next subword starts a new word. It is mixed
@@ -28,6 +29,7 @@ read.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from copy import copy
 from itertools import chain
 
 import numpy as np
@@ -43,12 +45,15 @@ WINDOW = 32
 HALF = WINDOW // 2
 WIDTH = 16
 COMPONENTS = 24
-# The attention is fitted to this many texts, drawn by hash, and to this many ids of each at most.
+# The weights start from this many texts, drawn by hash, and from this many ids of each at most.
 FIT_TEXTS = 1500
 FIT_IDS = 1500
 STEPS = 2000
 BATCH = 64
 LEARNING_RATE = 0.03
+# Windows in a step of the pass over all texts, and the size of its first step.
+FIT_WINDOWS = 128
+FIT_RATE = 0.01
 # Weight of the subword counts of all texts in a component, in ids.
 SMOOTHING = 200.0
 # Share of a word's probability that comes from the subwords.
@@ -63,6 +68,9 @@ READ_WINDOWS = 512
 # Bounds exponents, so that none overflows.
 LARGEST = 60
 
+# Weights that belong to no id.
+SHARED_WEIGHTS = ["query", "key", "value", "near", "here", "context", "bias"]
+
 END = b"\n"  # no word holds white space
 WORD, PIECE = 0, 1
 
@@ -214,9 +222,9 @@ class AttentionModel:
                 self.components = (counts + 1e-4) / (counts + 1e-4).sum(axis=0)
         self.counts = counts
         # Ids that the sample lacks know nothing yet: as context they are neutral, and no component prefers them.
-        self.seen = np.bincount(ids, minlength=self.size)
-        self.p["embed"][self.seen == 0] = self.seen @ self.p["embed"] / len(ids)
-        self.counts[self.seen == 0] = 0
+        seen = np.bincount(ids, minlength=self.size)
+        self.p["embed"][seen == 0] = seen @ self.p["embed"] / len(ids)
+        self.counts[seen == 0] = 0
 
     def smooth(self, pieces: np.ndarray) -> None:
         """Mix the subword frequencies of all texts into every component."""
@@ -225,32 +233,29 @@ class AttentionModel:
         counts = counts + SMOOTHING * common[:, None]
         self.components = (counts / counts.sum(axis=0)).astype(np.float32)
 
-    def embed_unseen(self) -> None:
-        """Embed ids outside the sample as ids inside it are that the same components account for."""
-        if not hasattr(self, "seen"):
-            return
-        used = self.counts.sum(axis=1) > 0
-        profile = np.sqrt(self.counts / np.maximum(self.counts.sum(axis=1, keepdims=True), 1e-9))
-        known, new = used & (self.seen > 0), used & (self.seen == 0)
-        weighted = profile[known] * self.seen[known][:, None]
-        normal = weighted.T @ profile[known] + np.eye(COMPONENTS)
-        self.p["embed"][new] = profile[new] @ np.linalg.solve(normal, weighted.T @ self.p["embed"][known])
-
     def prepare(self, first: np.ndarray) -> None:
         """Lay the weights out for reading; ``first`` tells which ids start a word."""
-        p, one = self.p, np.ones((self.size, 1), np.float32)
         # A last column of ones carries the bias and sums up the attention.
-        self.table = np.hstack([p["embed"], one])
+        self.table = np.hstack([self.p["embed"], np.ones((self.size, 1), np.float32)])
+        self.sums = np.vstack([np.ones(COMPONENTS, np.float32), self.components[first].sum(axis=0)]).T.copy()
+        self.lay_out()
+
+    def lay_out(self) -> None:
+        """Lay out the weights that all ids share."""
+        p = self.p
         none = np.zeros((1, WIDTH), np.float32)
         ones = np.eye(WIDTH + 1, dtype=np.float32)[:, -1:]
         self.keys = np.hstack([np.vstack([p["key"], none]), np.vstack([p["value"], none]), ones])
         queries = np.hstack([p["query"] / np.float32(WIDTH**0.5), p["here"]])
         self.queries = np.vstack([queries, np.concatenate([none[0], p["bias"]])])
         self.weights = np.where(self.mask, np.float32(0), np.exp(p["near"])[self.gap])
-        self.sums = np.vstack([np.ones(COMPONENTS, np.float32), self.components[first].sum(axis=0)]).T.copy()
 
     def mixture(self, x: np.ndarray, new: int = 0) -> np.ndarray:
         """For each position from ``new`` on, the components' shares, not yet divided by their sum."""
+        return self.read(x, new)[0].reshape(-1, COMPONENTS)
+
+    def read(self, x: np.ndarray, new: int = 0) -> tuple[np.ndarray, tuple]:
+        """The shares of :meth:`mixture` by window, and what their gradients need."""
         e = self.table[x]
         keys, queries = e @ self.keys, e[:, new:] @ self.queries
         a = queries[..., :WIDTH] @ keys[..., :WIDTH].transpose(0, 2, 1)
@@ -263,15 +268,7 @@ class AttentionModel:
         shares += queries[..., WIDTH:]
         np.clip(shares, -LARGEST, LARGEST, out=shares)
         np.exp(shares, out=shares)
-        return shares.reshape(-1, COMPONENTS)
-
-    def responsibilities(self, ids: np.ndarray) -> np.ndarray:
-        """For each id after the first, how far each component accounts for it."""
-        n = len(ids) - 1
-        ids = np.pad(ids, (0, -n % WINDOW), constant_values=self.start)
-        found = self.mixture(ids[:-1].reshape(-1, WINDOW))[:n] * self.components[ids[1 : n + 1]]
-        found /= found @ np.ones((COMPONENTS, 1), np.float32)
-        return found
+        return shares, (e, keys, queries, a, context)
 
     def log_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 of each id's probability given those before it in its text, and of that of any id that starts a word.
@@ -304,6 +301,86 @@ class AttentionModel:
         return tuple(np.log10(np.maximum(out, 1e-37)))
 
 
+class TextFit:
+    """A task's part in fitting a model to all texts: its own weights, and the sums that it returns."""
+
+    def __init__(self, model: AttentionModel):
+        # The broadcast model is shared by the tasks of a worker and stays as it is.
+        self.start, self.model = model, copy(model)
+        self.model.p = {name: w.copy() for name, w in model.p.items()}
+        self.model.table = model.table.copy()
+        self.squares = {name: np.zeros_like(w) for name, w in model.p.items()}
+        self.counts = np.zeros((model.size, COMPONENTS))
+        self.n = 0
+
+    def step(self, ids: np.ndarray) -> None:
+        """Share each id after the first out to the components, and follow the gradients."""
+        m, n = self.model, len(ids) - 1
+        padded = np.pad(ids, (0, -n % WINDOW), constant_values=m.start)
+        x = padded[:-1].reshape(-1, WINDOW)
+        shares, (e, keys, queries, a, context) = m.read(x)
+        ones = np.ones((COMPONENTS, 1), np.float32)
+        responsible = shares * m.components[padded[1:]].reshape(shares.shape)
+        responsible /= responsible @ ones
+        shares /= shares @ ones
+        error = shares - responsible
+        error.reshape(-1, COMPONENTS)[n:] = 0
+
+        # Back through the attention, whose weights ``a`` are not yet divided by their sum.
+        total = context[..., WIDTH:]
+        mean = context[..., :WIDTH] / total
+        d_context = (error.reshape(-1, COMPONENTS) @ m.p["context"].T).reshape(mean.shape)
+        d_context /= total
+        slope = np.concatenate([d_context, -np.einsum("bij,bij->bi", d_context, mean)[..., None]], axis=-1)
+        d_scores = slope @ np.ascontiguousarray(keys[..., WIDTH:].transpose(0, 2, 1))
+        d_scores *= a
+        scale = np.float32(WIDTH**-0.5)
+        back = np.empty((*x.shape, 3 * WIDTH + COMPONENTS), np.float32)
+        np.multiply(d_scores @ keys[..., :WIDTH], scale, out=back[..., :WIDTH])
+        back[..., WIDTH : 2 * WIDTH] = d_scores.transpose(0, 2, 1) @ queries[..., :WIDTH]
+        back[..., 2 * WIDTH : 3 * WIDTH] = a.transpose(0, 2, 1) @ d_context
+        back[..., 3 * WIDTH :] = error
+        names = ["query", "key", "value", "here"]
+        d_e = back.reshape(-1, back.shape[-1]) @ np.hstack([m.p[name] for name in names]).T
+        by_weight = (e.transpose(0, 2, 1) @ back).sum(axis=0)
+        found = dict(zip(names, np.split(by_weight[:WIDTH], [WIDTH, 2 * WIDTH, 3 * WIDTH], axis=1), strict=True))
+        found["bias"] = by_weight[WIDTH, 3 * WIDTH :]
+        found["context"] = mean.reshape(-1, WIDTH).T @ error.reshape(-1, COMPONENTS)
+        found["near"] = np.bincount(m.gap.ravel(), d_scores.sum(axis=0).ravel(), WINDOW).astype(np.float32)
+
+        # An id is what one position reads and the one before it predicts.
+        rows = np.zeros((n + 1, COMPONENTS + WIDTH), np.float32)
+        rows[1:, :COMPONENTS] = responsible.reshape(-1, COMPONENTS)[:n]
+        rows[:n, COMPONENTS:] = d_e[:n]
+        order = np.argsort(ids, kind="stable")
+        in_order = ids[order]
+        first = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+        used, sums = in_order[first], np.add.reduceat(rows[order], first, axis=0)
+        self.counts[used] += sums[:, :COMPONENTS]
+        self.n += n
+        self.follow("embed", sums[:, COMPONENTS:] / np.float32(n), used)
+        for name, gradient in found.items():
+            self.follow(name, gradient / np.float32(n))
+        m.table[used, :WIDTH] = m.p["embed"][used]
+        m.lay_out()
+
+    def follow(self, name: str, gradient: np.ndarray, at: np.ndarray | slice = slice(None)) -> None:
+        """Change weights against their gradient, by less the more they have changed."""
+        self.squares[name][at] += gradient * gradient
+        self.model.p[name][at] -= FIT_RATE * gradient / (np.sqrt(self.squares[name][at]) + np.float32(1e-8))
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and rows that add up over tasks: by id its counts and weighted change, then the other weights' changes."""
+        seen = np.flatnonzero(self.counts.any(axis=1))
+        counts = self.counts[seen]
+        change = (self.model.p["embed"] - self.start.p["embed"])[seen] * counts.sum(axis=1, keepdims=True)
+        others = np.concatenate([(self.model.p[name] - self.start.p[name]).ravel() for name in SHARED_WEIGHTS])
+        others = np.append(others, 1) * self.n
+        others = np.pad(others, (0, -len(others) % (COMPONENTS + WIDTH))).reshape(-1, COMPONENTS + WIDTH)
+        keys = np.concatenate([seen, self.start.size + np.arange(len(others))])
+        return keys, np.vstack([np.hstack([counts, change]), others])
+
+
 def encode_texts(docs: DataFrame, training: Column, rank_file: bytes, path: str) -> None:
     """Store ``doc_id``, whether the text is for ``training``, and its ids as bytes."""
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
@@ -356,35 +433,45 @@ def count_training(texts: DataFrame, subwords: Subwords) -> DataFrame:
 
 
 def learn_texts(texts: DataFrame, subwords: Subwords, model: AttentionModel) -> None:
-    """Sum up over all texts how far each component accounts for each id, and make the sums the model's."""
+    """Fit the weights to all texts, and make the sums of how far each component accounts for each id the model's."""
     shared = texts.sparkSession.sparkContext.broadcast((subwords, model))
-    columns = [f"c{i}" for i in range(COMPONENTS)]
+    columns = [f"c{i}" for i in range(COMPONENTS + WIDTH)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, model = shared.value
-        counts, step = np.zeros((model.size, COMPONENTS)), READ_WINDOWS * WINDOW
+        fit, step = TextFit(model), FIT_WINDOWS * WINDOW
         waiting = np.array([model.start], subwords.type)
         for batch in slices(batches):
             waiting = np.concatenate([waiting, joined_ids(batch.column("ids"), subwords)[0]])
             while len(waiting) > step:
-                add_rows(counts, waiting[1 : step + 1], model.responsibilities(waiting[: step + 1]))
+                fit.step(waiting[: step + 1])
                 waiting = waiting[step:]
         if len(waiting) > 1:
-            add_rows(counts, waiting[1:], model.responsibilities(waiting))
-        seen = np.flatnonzero(counts.any(axis=1))
-        arrays = [pa.array(seen), *map(pa.array, counts[seen].T.copy())]
-        yield pa.RecordBatch.from_arrays(arrays, names=["key", *columns])
+            fit.step(waiting)
+        if fit.n:
+            keys, rows = fit.sums()
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, rows.T.copy())], names=["key", *columns])
 
     fields = ", ".join(["key long", *(f"{c} double" for c in columns)])
     learned = texts.select("ids").mapInArrow(run, fields)
-    # One row per subword id.
-    sums = learned.groupBy("key").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
+    # One row per subword id, and a few for the weights that all ids share.
+    sums = learned.groupBy("key").agg(*(F.sum(c).alias(c) for c in columns)).toPandas().sort_values("key")
+    keys, rows = sums["key"].to_numpy(), sums[columns].to_numpy()
+    seen, counts = keys[keys < model.size], rows[keys < model.size, :COMPONENTS]
     model.counts = np.zeros((model.size, COMPONENTS))
-    model.counts[sums["key"]] = sums[columns].to_numpy()
+    model.counts[seen] = counts
+    # The tasks' changes are averaged: an id's by how often each task had it, the others by the tasks' ids.
+    change = rows[keys < model.size, COMPONENTS:] / counts.sum(axis=1, keepdims=True)
+    model.p["embed"][seen] += change.astype(np.float32)
+    others = rows[keys >= model.size].ravel()
+    ends = np.cumsum([model.p[name].size for name in SHARED_WEIGHTS])
+    changes = np.split(others[: ends[-1]] / others[ends[-1]], ends[:-1])
+    for name, change in zip(SHARED_WEIGHTS, changes, strict=True):
+        model.p[name] += change.reshape(model.p[name].shape).astype(np.float32)
 
 
 def train_model(texts: DataFrame, subwords: Subwords, pieces: np.ndarray) -> AttentionModel:
-    """Fit the attention to a drawn sample of the texts, then learn from all of them; ``pieces`` are their subword counts."""
+    """Fit a model to all texts, from a start that a few of them give; ``pieces`` are their subword counts."""
     width = np.dtype(subwords.type).itemsize
     begins = texts.select("doc_id", F.substring("ids", 1, FIT_IDS * width).alias("ids"))
     sample = [np.frombuffer(bytes(row.ids), subwords.type) for row in draw_rows(begins, FIT_TEXTS)]
@@ -395,7 +482,6 @@ def train_model(texts: DataFrame, subwords: Subwords, pieces: np.ndarray) -> Att
     model.prepare(subwords.first)
     if sample:
         learn_texts(texts, subwords, model)
-        model.embed_unseen()
         model.smooth(pieces)
         model.prepare(subwords.first)
     return model

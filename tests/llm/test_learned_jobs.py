@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -198,6 +199,28 @@ def test_every_id_is_scored_once_and_sums_to_one():
     assert np.allclose(shares / shares.sum(axis=1, keepdims=True), model.shares(x)[0].reshape(shares.shape), atol=1e-5)
 
 
+def test_every_text_fits_the_attention(spark):
+    model = language_model.AttentionModel(40)
+    model.smooth(np.arange(40.0))
+    model.prepare(np.arange(40) % 2 == 0)
+    ids = np.random.default_rng(9).integers(0, 39, 3 * language_model.WINDOW).astype(np.uint16)
+    ids[-1] = model.start  # every text has an end, which also precedes the first
+    # The step over a text follows the same gradients as the form for training.
+    x, y = (part.reshape(-1, language_model.WINDOW) for part in (np.append(np.uint16(model.start), ids[:-1]), ids))
+    shares, kept = model.shares(x)
+    responsible = shares * model.components[y]
+    responsible /= responsible.sum(axis=-1, keepdims=True)
+    fit = language_model.TextFit(model)
+    fit.step(np.append(np.uint16(model.start), ids))
+    for name, gradient in model.gradients(x, (shares - responsible) / np.float32(x.size), kept).items():
+        assert np.allclose(np.sqrt(fit.squares[name]), np.abs(gradient), rtol=1e-2, atol=1e-6), name
+    start = {name: weights.copy() for name, weights in model.p.items()}
+    texts = spark.createDataFrame([(bytearray(ids.tobytes()),)], "ids binary")
+    language_model.learn_texts(texts, SimpleNamespace(type=np.dtype(np.uint16)), model)
+    assert all(np.allclose(model.p[name], fit.model.p[name], atol=1e-5) for name in start)
+    assert not any(np.allclose(model.p[name], start[name]) for name in start)
+
+
 def test_text_probabilities_sum_to_at_most_one(spark):
     # Every text of up to two words from a made-up vocabulary whose words begin alike.
     vocabulary = ["zorb", "zorbel", "zorbelix", "qua", "quaver", "xyzzy"]
