@@ -34,6 +34,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +85,7 @@ def words_of(data: bytes) -> list[bytes]:
 
 
 class Subwords:
-    """Words to subword ids, remembered in a task; the end of a text is an id of its own."""
+    """Words to subword ids, remembered once found; the end of a text is an id of its own."""
 
     def __init__(self, rank_file: bytes):
         self.bpe = ByteBpe(rank_file)
@@ -101,7 +102,8 @@ class Subwords:
         self.lengths, self.ids = np.array([1]), np.array([self.end], self.type)
         self.starts = np.array([0])
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, words: list[bytes]) -> None:
+        """Remember the ids of ``words``, which are distinct."""
         new = [w for w in words if w not in self.number]
         if new:
             found = self.bpe.encode_bytes([b" " + w for w in new])
@@ -114,9 +116,10 @@ class Subwords:
         """The ids of each text, given as its words."""
         if len(self.number) > REMEMBERED_WORDS:
             self.clear()
-        words = list(chain.from_iterable(texts))
-        self.learn(set(words))
-        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        words = pa.array(list(chain.from_iterable(texts)), pa.large_binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(distinct)
+        at = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         lengths = self.lengths[at]
         ends = np.cumsum(lengths)
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends + lengths, lengths)]
@@ -143,6 +146,32 @@ def add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     total[names] += np.add.reduceat(rows[order], first, axis=0)
 
 
+def sum_rows(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct names in ``at``, in order, and the sum of each one's ``rows``, which have an even number of columns."""
+    order = np.argsort(at, kind="stable")
+    in_order = at[order]
+    first = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+    # As complex numbers, two columns are summed at once.
+    pairs = rows.take(order, axis=0).view(np.result_type(rows, np.complex64))
+    return in_order[first], np.add.reduceat(pairs, first, axis=0).view(rows.dtype)
+
+
+def exp_in_place(x: np.ndarray) -> np.ndarray:
+    if x.max() > LARGEST or x.min() < -LARGEST:
+        np.clip(x, -LARGEST, LARGEST, out=x)
+    return np.exp(x, out=x)
+
+
+def divide_by_sums(x: np.ndarray) -> None:
+    """Divide each row by its sum."""
+    x /= np.repeat(x @ np.ones(x.shape[1], x.dtype), x.shape[1]).reshape(x.shape)
+
+
+def turned(x: np.ndarray) -> np.ndarray:
+    """Each window's matrix transposed, and laid out as such: products with it are faster."""
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
 class AttentionModel:
     """One head of causal self-attention whose output sets the shares of the components."""
 
@@ -243,62 +272,79 @@ class AttentionModel:
     def lay_out(self) -> None:
         """Lay out the weights that all ids share."""
         p = self.p
-        none = np.zeros((1, WIDTH), np.float32)
-        ones = np.eye(WIDTH + 1, dtype=np.float32)[:, -1:]
-        self.keys = np.hstack([np.vstack([p["key"], none]), np.vstack([p["value"], none]), ones])
-        queries = np.hstack([p["query"] / np.float32(WIDTH**0.5), p["here"]])
-        self.queries = np.vstack([queries, np.concatenate([none[0], p["bias"]])])
-        self.weights = np.where(self.mask, np.float32(0), np.exp(p["near"])[self.gap])
-
-    def mixture(self, x: np.ndarray, new: int = 0) -> np.ndarray:
-        """For each position from ``new`` on, the components' shares, not yet divided by their sum."""
-        return self.read(x, new)[0].reshape(-1, COMPONENTS)
-
-    def read(self, x: np.ndarray, new: int = 0) -> tuple[np.ndarray, tuple]:
-        """The shares of :meth:`mixture` by window, and what their gradients need."""
-        e = self.table[x]
-        keys, queries = e @ self.keys, e[:, new:] @ self.queries
-        a = queries[..., :WIDTH] @ keys[..., :WIDTH].transpose(0, 2, 1)
-        np.clip(a, -LARGEST, LARGEST, out=a)
-        np.exp(a, out=a)
-        a *= self.weights[new:]
-        context = a @ keys[..., WIDTH:]
-        shares = context[..., :WIDTH] @ self.p["context"]
-        shares /= context[..., WIDTH:]
-        shares += queries[..., WIDTH:]
-        np.clip(shares, -LARGEST, LARGEST, out=shares)
-        np.exp(shares, out=shares)
-        return shares, (e, keys, queries, a, context)
+
+        def with_row(name: str, last: np.ndarray | float = 0, columns: int = 0) -> np.ndarray:
+            rows, width = p[name].shape
+            out = np.zeros((rows + 1, width + columns), np.float32)
+            out[:rows, :width], out[rows, :width] = p[name], last
+            return out
+
+        self.query, self.key, self.context = with_row("query"), with_row("key"), with_row("context")
+        self.query *= np.float32(WIDTH**-0.5)
+        self.value = with_row("value", columns=1)
+        self.value[WIDTH, WIDTH] = 1
+        self.here = with_row("here", p["bias"])
+        self.weights = np.exp(p["near"])[self.gap]
+        self.weights[self.mask] = 0
+
+    def mixture(self, x: np.ndarray) -> np.ndarray:
+        """For each position, the components' shares, not yet divided by their sum."""
+        return self.read(x)[0]
+
+    def read(self, x: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The shares of :meth:`mixture`, and what their gradients need."""
+        e = self.table.take(x.ravel(), axis=0)
+        queries, keys, values = ((e @ w).reshape(*x.shape, -1) for w in (self.query, self.key, self.value))
+        shares, kept = self.attend(queries, keys, values, e @ self.here)
+        return shares, (e, queries, keys, values, *kept)
+
+    def attend(
+        self, queries: np.ndarray, keys: np.ndarray, values: np.ndarray, here: np.ndarray, alone: np.ndarray | None = None
+    ) -> tuple[np.ndarray, tuple]:
+        """The shares at the last positions of windows, which have ``queries``, from the windows' ``keys`` and ``values``.
+
+        In windows that are ``alone``, the first half is another text's and has no part.
+        """
+        a = exp_in_place(queries @ turned(keys))
+        a *= self.weights[-queries.shape[1] :]
+        if alone is not None:
+            a[alone, :, :HALF] = 0
+        # The last column sums up the attention.
+        mean = (a @ values).reshape(-1, WIDTH + 1)
+        inverse = np.repeat(1 / mean[:, WIDTH], WIDTH + 1).reshape(mean.shape)
+        mean *= inverse
+        shares = mean @ self.context
+        shares += here
+        return exp_in_place(shares), (a, inverse, mean)
 
     def log_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 of each id's probability given those before it in its text, and of that of any id that starts a word.
 
         ``lengths`` are the texts' numbers of ids.
         """
-        # Each text is preceded by a start; window w of a text begins at w * HALF.
-        n_windows = np.maximum(1, -(-(lengths - HALF) // HALF))
-        text = np.repeat(np.arange(len(lengths)), n_windows)
-        number = np.arange(len(text)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
-        offsets = np.cumsum(lengths) - lengths
-        padded = np.concatenate([[self.start], ids, np.full(WINDOW + 1, self.start)])
-        out = np.empty((2, len(ids)), np.float32)
-        for is_first in (True, False):
-            # A text's first window scores all its ids, later ones the half that is new.
-            chosen = np.flatnonzero((number == 0) == is_first)
-            new = 0 if is_first else HALF
-            for part in np.array_split(chosen, max(1, -(-len(chosen) // READ_WINDOWS))):
-                begin = number[part] * HALF
-                at = begin[:, None] + np.arange(WINDOW)
-                inside = (at[:, new:] < lengths[text[part]][:, None]).ravel()
-                places = offsets[text[part]][:, None] + at
-                x = padded[np.minimum(places, len(padded) - 1)]
-                x[begin == 0, 0] = self.start
-                shares = self.mixture(x, new)[inside]
-                target = places[:, new:].ravel()[inside]
-                total, start = (shares @ self.sums).T
-                out[0, target] = np.einsum("ij,ij->i", shares, self.components[ids[target]]) / total
-                out[1, target] = start / total
-        return tuple(np.log10(np.maximum(out, 1e-37)))
+        # A window is two halves: the second is scored, the first is context. Each text begins a half of its own.
+        halves = np.maximum(1, -(-lengths // HALF))
+        begins, offsets = np.cumsum(halves) - halves, np.cumsum(lengths) - lengths
+        place = np.arange(len(ids)) + np.repeat(begins * HALF - offsets, lengths)
+        n = int(halves.sum())
+        target = np.full(n * HALF, self.start)
+        target[place] = ids
+        # What precedes each id; a text is preceded by a start. One more half comes before all.
+        x = np.concatenate([np.full(HALF + 1, self.start), target[:-1]])
+        x[(begins + 1) * HALF] = self.start
+        alone = np.zeros(n, bool)
+        alone[begins] = True
+        out = np.empty((2, n * HALF), np.float32)
+        for i in range(0, n, READ_WINDOWS):
+            part = slice(i * HALF, min(i + READ_WINDOWS, n) * HALF)
+            e = self.table.take(x[part.start : part.stop + HALF], axis=0)
+            keys, values = (sliding_window_view(e @ w, WINDOW, axis=0)[::HALF].transpose(0, 2, 1) for w in (self.key, self.value))
+            queries = (e[HALF:] @ self.query).reshape(-1, HALF, WIDTH)
+            shares, _ = self.attend(queries, keys, values, e[HALF:] @ self.here, alone[i : i + READ_WINDOWS])
+            total, start = (shares @ self.sums).T
+            out[0, part] = np.einsum("ij,ij->i", shares, self.components.take(target[part], axis=0)) / total
+            out[1, part] = start / total
+        return tuple(np.log10(np.maximum(out[:, place], 1e-37)))
 
 
 class TextFit:
@@ -308,7 +354,9 @@ class TextFit:
         # The broadcast model is shared by the tasks of a worker and stays as it is.
         self.start, self.model = model, copy(model)
         self.model.p = {name: w.copy() for name, w in model.p.items()}
+        # A change of an id's weights changes the table.
         self.model.table = model.table.copy()
+        self.model.p["embed"] = self.model.table[:, :WIDTH]
         self.squares = {name: np.zeros_like(w) for name, w in model.p.items()}
         self.counts = np.zeros((model.size, COMPONENTS))
         self.n = 0
@@ -318,56 +366,53 @@ class TextFit:
         m, n = self.model, len(ids) - 1
         padded = np.pad(ids, (0, -n % WINDOW), constant_values=m.start)
         x = padded[:-1].reshape(-1, WINDOW)
-        shares, (e, keys, queries, a, context) = m.read(x)
-        ones = np.ones((COMPONENTS, 1), np.float32)
-        responsible = shares * m.components[padded[1:]].reshape(shares.shape)
-        responsible /= responsible @ ones
-        shares /= shares @ ones
+        shares, (e, queries, keys, values, a, inverse, mean) = m.read(x)
+        responsible = shares * m.components.take(padded[1:], axis=0)
+        divide_by_sums(responsible)
+        divide_by_sums(shares)
         error = shares - responsible
-        error.reshape(-1, COMPONENTS)[n:] = 0
+        error[n:] = 0
 
         # Back through the attention, whose weights ``a`` are not yet divided by their sum.
-        total = context[..., WIDTH:]
-        mean = context[..., :WIDTH] / total
-        d_context = (error.reshape(-1, COMPONENTS) @ m.p["context"].T).reshape(mean.shape)
-        d_context /= total
-        slope = np.concatenate([d_context, -np.einsum("bij,bij->bi", d_context, mean)[..., None]], axis=-1)
-        d_scores = slope @ np.ascontiguousarray(keys[..., WIDTH:].transpose(0, 2, 1))
+        slope = error @ m.context.T
+        slope *= inverse
+        slope[:, WIDTH] = -np.einsum("ij,ij->i", slope, mean)
+        slope = slope.reshape(values.shape)
+        d_scores = slope @ turned(values)
         d_scores *= a
-        scale = np.float32(WIDTH**-0.5)
-        back = np.empty((*x.shape, 3 * WIDTH + COMPONENTS), np.float32)
-        np.multiply(d_scores @ keys[..., :WIDTH], scale, out=back[..., :WIDTH])
-        back[..., WIDTH : 2 * WIDTH] = d_scores.transpose(0, 2, 1) @ queries[..., :WIDTH]
-        back[..., 2 * WIDTH : 3 * WIDTH] = a.transpose(0, 2, 1) @ d_context
-        back[..., 3 * WIDTH :] = error
+        # What each position passes back through the weights of each of these names, side by side.
         names = ["query", "key", "value", "here"]
-        d_e = back.reshape(-1, back.shape[-1]) @ np.hstack([m.p[name] for name in names]).T
-        by_weight = (e.transpose(0, 2, 1) @ back).sum(axis=0)
+        back = np.empty((*x.shape, 3 * WIDTH + COMPONENTS), np.float32)
+        np.matmul(d_scores, keys, out=back[..., :WIDTH])
+        np.matmul(d_scores.transpose(0, 2, 1), queries, out=back[..., WIDTH : 2 * WIDTH])
+        np.matmul(a.transpose(0, 2, 1), slope[..., :WIDTH], out=back[..., 2 * WIDTH : 3 * WIDTH])
+        back[..., 3 * WIDTH :] = error.reshape(*x.shape, COMPONENTS)
+        back = back.reshape(len(e), -1)
+        by_weight = e.T @ back
         found = dict(zip(names, np.split(by_weight[:WIDTH], [WIDTH, 2 * WIDTH, 3 * WIDTH], axis=1), strict=True))
+        found["query"] *= np.float32(WIDTH**-0.5)
         found["bias"] = by_weight[WIDTH, 3 * WIDTH :]
-        found["context"] = mean.reshape(-1, WIDTH).T @ error.reshape(-1, COMPONENTS)
+        found["context"] = (mean.T @ error)[:WIDTH]
         found["near"] = np.bincount(m.gap.ravel(), d_scores.sum(axis=0).ravel(), WINDOW).astype(np.float32)
 
         # An id is what one position reads and the one before it predicts.
         rows = np.zeros((n + 1, COMPONENTS + WIDTH), np.float32)
-        rows[1:, :COMPONENTS] = responsible.reshape(-1, COMPONENTS)[:n]
-        rows[:n, COMPONENTS:] = d_e[:n]
-        order = np.argsort(ids, kind="stable")
-        in_order = ids[order]
-        first = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
-        used, sums = in_order[first], np.add.reduceat(rows[order], first, axis=0)
+        rows[1:, :COMPONENTS] = responsible[:n]
+        weights = np.hstack([m.query, m.key, m.value[:, :WIDTH], m.here])[:WIDTH]
+        np.matmul(back[:n], weights.T, out=rows[:n, COMPONENTS:])
+        used, sums = sum_rows(ids, rows)
         self.counts[used] += sums[:, :COMPONENTS]
         self.n += n
         self.follow("embed", sums[:, COMPONENTS:] / np.float32(n), used)
         for name, gradient in found.items():
             self.follow(name, gradient / np.float32(n))
-        m.table[used, :WIDTH] = m.p["embed"][used]
         m.lay_out()
 
     def follow(self, name: str, gradient: np.ndarray, at: np.ndarray | slice = slice(None)) -> None:
         """Change weights against their gradient, by less the more they have changed."""
-        self.squares[name][at] += gradient * gradient
-        self.model.p[name][at] -= FIT_RATE * gradient / (np.sqrt(self.squares[name][at]) + np.float32(1e-8))
+        squares = self.squares[name][at] + gradient * gradient
+        self.squares[name][at] = squares
+        self.model.p[name][at] -= FIT_RATE * gradient / (np.sqrt(squares) + np.float32(1e-8))
 
     def sums(self) -> tuple[np.ndarray, np.ndarray]:
         """Keys and rows that add up over tasks: by id its counts and weighted change, then the other weights' changes."""
@@ -383,10 +428,11 @@ class TextFit:
 
 def encode_texts(docs: DataFrame, training: Column, rank_file: bytes, path: str) -> None:
     """Store ``doc_id``, whether the text is for ``training``, and its ids as bytes."""
-    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+    # The tasks of a worker share the words that it remembers.
+    shared = docs.sparkSession.sparkContext.broadcast(Subwords(rank_file))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(shared.value)
+        subwords = shared.value
         for batch in slices(batches):
             ids = subwords.encode([words_of(data) for data in batch.column("data").to_pylist()])
             stored = pa.array([part.tobytes() for part in ids], pa.binary())

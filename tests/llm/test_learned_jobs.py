@@ -199,6 +199,27 @@ def test_every_id_is_scored_once_and_sums_to_one():
     assert np.allclose(shares / shares.sum(axis=1, keepdims=True), model.shares(x)[0].reshape(shares.shape), atol=1e-5)
 
 
+def test_scoring_reads_each_id_once():
+    class Counted(np.ndarray):
+        read = 0
+
+        def take(self, at, axis=None):
+            return self[at]
+
+        def __getitem__(self, at):
+            Counted.read += np.size(at)
+            return self.view(np.ndarray)[at]
+
+    model = language_model.AttentionModel(40)
+    model.smooth(np.arange(40.0))
+    model.prepare(np.arange(40) % 2 == 0)
+    model.table = model.table.view(Counted)
+    lengths = np.array([4000, 1000])
+    model.log_probabilities(np.random.default_rng(5).integers(0, 39, lengths.sum()), lengths)
+    # Windows overlap, but what they share is looked up once.
+    assert lengths.sum() <= Counted.read < 1.1 * lengths.sum()
+
+
 def test_every_text_fits_the_attention(spark):
     model = language_model.AttentionModel(40)
     model.smooth(np.arange(40.0))
